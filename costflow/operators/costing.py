@@ -39,7 +39,7 @@ def rule_coefficients(rules: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     t, v = F.col("r.item_type"), F.col("r.default_value")
-    is_fixed = F.when(role == "tax", t != "percentage").otherwise(t == "fixed")
+    is_fixed = F.when(role == "tax", F.coalesce(t != "percentage", F.lit(True))).otherwise(F.coalesce(t == "fixed", F.lit(False)))
     df = latest.select(role.alias("role"), is_fixed.alias("fixed"), v.alias("v"))
     aggs = []
     for r in ("labor", "management", "transport", "other", "tax"):

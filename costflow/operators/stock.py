@@ -301,7 +301,7 @@ def stock_ledger_rows(movements: DataFrame) -> DataFrame:
         F.when(ref.isNull(), F.lit(None).cast("string"))
         .when(kind == ISSUE, F.format_string(domain.SALES_ISSUE_NOTE, ref))
         .when(kind == RECEIPT, F.concat(F.lit(RECEIPT_NOTE), ref))
-        .otherwise(F.concat(F.lit(PRODUCTION_NOTE), ref, F.lit(" - "), F.col("item_code"), F.lit(" × "), q.cast("string")))
+        .otherwise(F.concat(F.lit(PRODUCTION_NOTE), ref))
     )
     return m.select(
         "seq",
