@@ -256,3 +256,17 @@ SELECT c.product_code, {name_or_sql('i.item_name', 'c.product_code')} AS product
 FROM (SELECT DISTINCT product_code FROM production_costs) c LEFT JOIN inventory_items i ON c.product_code = i.item_code
 ORDER BY c.product_code
 """
+
+
+def approx_distinct_customers_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct customers per product."""
+    from costflow.operators import approx
+
+    return approx.approx_distinct_customers(tables.read(spark, root, "sales_orders"))
+
+
+def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order amount per product."""
+    from costflow.operators import approx
+
+    return approx.approx_amount_quantiles(tables.read(spark, root, "sales_orders"))
