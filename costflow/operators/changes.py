@@ -131,8 +131,8 @@ def bom_changes(bom: DataFrame, items: DataFrame, changes: DataFrame, as_of=None
         .select(
             "change_id",
             F.when(F.col("_ok"), APPLIED).otherwise(INVALID).alias("outcome"),
-            (F.col("_ok") & (F.col("_ps") == F.col("seq"))).alias("registered_product"),
-            (F.col("_ok") & (F.col("_ms") == F.col("seq"))).alias("registered_material"),
+            F.coalesce(F.col("_ok") & (F.col("_ps") == F.col("seq")), F.lit(False)).alias("registered_product"),
+            F.coalesce(F.col("_ok") & (F.col("_ms") == F.col("seq")), F.lit(False)).alias("registered_material"),
         )
     )
     new_items = registered.select(
