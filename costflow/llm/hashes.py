@@ -8,6 +8,7 @@ the same in every process.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(rows: np.ndarray, size: int = 2_000_000) -> Iterator[tuple[int, int]]:
+    """Runs of whole rows (first, behind the last) of about ``size`` bytes, so that hashing needs little memory."""
+    a = 0
+    while a < len(rows) - 1:
+        b = max(a + 1, int(np.searchsorted(rows, rows[a] + size, side="right")) - 1)
+        yield a, b
+        a = b
+
+
 def word_hashes(data: np.ndarray, rows: np.ndarray, spaces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One hash for each word of contiguous rows, and where each row's words start (and the last end).
 

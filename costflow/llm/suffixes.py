@@ -28,6 +28,47 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+def prefix_order(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of ``data`` as far as its first ``length`` bytes decide, by prefix doubling.
+
+    Only suffixes of at least ``length`` bytes take part. Also each one's dense rank: suffixes whose
+    first ``length`` bytes are equal have the same.
+    """
+    rank, size = data.astype("int64"), 1
+    while 2 * size <= length:
+        rank = ranks(rank[:-size] * (len(data) + 256) + rank[size:])[1]
+        size *= 2
+    rest = length - size
+    return ranks(rank[: len(rank) - rest] * (len(data) + 256) + rank[rest:])
+
+
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place, the nearest one before it with a smaller value, or -1."""
+    found = np.arange(-1, len(values) - 1)
+    moving = np.flatnonzero(found >= 0)
+    while len(moving):
+        moving = moving[values[found[moving]] >= values[moving]]
+        found[moving] = found[found[moving]]  # all places jumped over are at least as large
+        moving = moving[found[moving] >= 0]
+    return found
+
+
+def has_earlier_copy(order: np.ndarray, rank: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Whether the longest previous factor at each suffix reaches the length for which ``rank`` is.
+
+    The longest match with a smaller ``position`` is next to the suffix in suffix order once larger
+    positions are left out, so the previous and the next smaller position are all there is to look at.
+    """
+    ranked, place = rank[order], position[order]
+    before = previous_smaller(place)
+    behind = len(order) - 1 - previous_smaller(place[::-1])[::-1]
+    equal = (before >= 0) & (ranked[before] == ranked)
+    equal |= (behind < len(order)) & (ranked[np.minimum(behind, len(order) - 1)] == ranked)
+    out = np.empty(len(order), bool)
+    out[order] = equal
+    return out
+
+
 class FMIndex:
     """Counts and locates patterns in a sequence of positive integers by backward search.
 
