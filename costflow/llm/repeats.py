@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from costflow.llm import hashes, suffixes, tables
 
 #: Different surroundings of one anchor that still share a block, and bytes at which a block is closed.
-BLOCK_TEXTS, BLOCK_BYTES = 1000, 1_000_000
+BLOCK_TEXTS, BLOCK_BYTES = 5000, 200_000
 
 
 def _sliding(pick: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
@@ -36,14 +36,15 @@ def _sliding(pick: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchors of contiguous texts: their text, place in it, hash and the hash of their surroundings.
+    """Anchors of contiguous texts: their text, where their surroundings begin and end in it, and two hashes.
 
-    The surroundings are all windows of ``length`` bytes around the anchor that lie in its text.
+    The surroundings are all windows of ``length`` bytes whose smallest hash is the anchor's. The hashes
+    are those of the anchor and of its surroundings.
     """
     gram = length // 4
     around, n = length - gram, len(data)
     if n < length:
-        return tuple(np.zeros(0, "int64") for _ in range(4))
+        return tuple(np.zeros(0, "int64") for _ in range(5))
     sums, down = hashes.running(data), hashes.powers(n + 1)[1]
     keys = hashes.mix((sums[gram:] - sums[:-gram]) * down[: n - gram + 1]) | np.uint64(1)
     least = _sliding(np.minimum, keys, around + 1)
@@ -52,9 +53,15 @@ def anchors(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray
     none = np.zeros(around, "uint64")
     at = np.flatnonzero(_sliding(np.maximum, np.concatenate([none, least, none]), around + 1) == keys)
     row = np.searchsorted(rows, at, side="right") - 1
-    first, behind = np.maximum(rows[row], at - around), np.minimum(rows[row + 1], at + length)
-    context = hashes.mix((sums[behind] - sums[first]) * down[first]) ^ hashes.mix((at - first).astype("uint64"))
-    return row, at - rows[row], keys[at].view("int64"), context.view("int64")
+    # Windows with one smallest hash are neighbours, and their runs are in the order of the anchors.
+    edges = np.append(np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1), len(least))
+    full = least[edges[:-1]] > 0
+    new = np.append(True, (np.diff(row) > 0) | (keys[at[1:]] != keys[at[:-1]]))[: len(at)]
+    run = np.cumsum(new) - 1
+    first = np.maximum(edges[:-1][full][run], at - around)
+    behind = np.minimum(edges[1:][full][run] - 1, at) + length
+    context = hashes.mix((sums[behind] - sums[first]) * down[first]) ^ hashes.mix(((at - first) << 20 | behind - first).astype("uint64"))
+    return row, first - rows[row], behind - rows[row], keys[at].view("int64"), context.view("int64")
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
@@ -63,20 +70,19 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
             data, rows = hashes.text_bytes(batch.column("text"))
             keys = batch.column("key").to_numpy()
             for a, b in hashes.slices(rows):
-                row, at, gram, context = anchors(data[rows[a] : rows[b]], rows[a : b + 1] - rows[a], length)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram, context, keys[a + row], at)], names=["gram", "context", "key", "at"])
+                row, first, behind, gram, context = anchors(data[rows[a] : rows[b]], rows[a : b + 1] - rows[a], length)
+                columns = {"gram": gram, "context": context, "key": keys[a + row], "first": first, "behind": behind}
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
 
-    return docs.mapInArrow(run, "gram long, context long, key long, at long")
+    return docs.mapInArrow(run, "gram long, context long, key long, first long, behind long")
 
 
-def _surroundings(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, int, bytes]]:
+def _surroundings(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
     """(anchor, document, start, bytes) of the surroundings listed in the column ``wanted``."""
-    around = length - length // 4
     for key, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "wanted"))):
         data = text.encode()
         for w in wanted:
-            start = max(0, w["at"] - around)
-            yield w["gram"], key, start, data[start : w["at"] + length]
+            yield w["gram"], key, w["first"], data[w["first"] : w["behind"]]
 
 
 def block_copies(texts: list[tuple[int, int, bytes]], length: int, later_only: bool) -> Iterator[tuple[int, int, int]]:
@@ -105,31 +111,30 @@ def block_copies(texts: list[tuple[int, int, bytes]], length: int, later_only: b
 
 def repeated_spans(docs: DataFrame, length: int, later_only: bool) -> DataFrame:
     """(key, spans) of the documents (key, text) with repeated bytes; spans may overlap and are in no order."""
-    around = length - length // 4
     found = _anchor_rows(docs, length)
     again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("x"), F.max("context").alias("y"))
     again = again.where("n > 1").select("gram", F.expr("x <> y").alias("mixed"))
     found = tables.stored(found.join(again, "gram"), "anchors")
 
-    contexts = found.groupBy("gram", "context", "mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at")).alias("first"))
+    contexts = found.groupBy("gram", "context", "mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "behind")).alias("earliest"))
     contexts = tables.stored(contexts, "contexts")
-    copies = found.join(contexts.where("n > 1").select("gram", "context", "first"), ["gram", "context"])
+    copies = found.join(contexts.where("n > 1").select("gram", "context", "earliest"), ["gram", "context"])
     if later_only:
-        copies = copies.where("struct(key, at) <> first")
-    spans = copies.select("key", F.greatest(F.lit(0), F.col("at") - around).alias("first"), (F.col("at") + length).alias("behind"))
+        copies = copies.where("struct(key, first, behind) <> earliest")
+    spans = copies.select("key", "first", "behind")
 
-    mixed = contexts.where("mixed").select("gram", "first.*")
+    mixed = contexts.where("mixed").select("gram", "earliest.*")
     large = mixed.groupBy("gram").count().where(F.col("count") > BLOCK_TEXTS).select("gram", F.lit(True).alias("large"))
     wanted = mixed.join(large, "gram", "left").groupBy("key").agg(
-        F.collect_list(F.when(F.col("large").isNull(), F.struct("gram", "at"))).alias("wanted"),
-        F.collect_list(F.when(F.col("large"), F.struct("gram", "at"))).alias("many"),
+        F.collect_list(F.when(F.col("large").isNull(), F.struct("gram", "first", "behind"))).alias("wanted"),
+        F.collect_list(F.when(F.col("large"), F.struct("gram", "first", "behind"))).alias("many"),
     )
     wanted = tables.stored(docs.join(tables.stored(wanted, "wanted"), "key"), "surroundings")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                some = list(zip(*_surroundings(batch.slice(at, 200), length)))
+                some = list(zip(*_surroundings(batch.slice(at, 200))))
                 if some:
                     yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in some[:3]), pa.array(some[3], pa.binary())], names=["gram", "key", "start", "data"])
 
@@ -155,7 +160,7 @@ def repeated_spans(docs: DataFrame, length: int, later_only: bool) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, key, start, data in _surroundings(batch, length):
+            for _, key, start, data in _surroundings(batch):
                 sums = hashes.running(np.frombuffer(data, "uint8"))
                 n = len(data) - length + 1
                 window = hashes.mix((sums[length:] - sums[:-length]) * hashes.powers(len(data))[1][:n]).view("int64")

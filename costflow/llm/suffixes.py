@@ -7,7 +7,7 @@ import numpy as np
 
 def ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts ``keys`` and each key's dense rank."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     steps = np.empty(len(keys), "int64")
     steps[:1] = 0
     np.cumsum(keys[order[1:]] != keys[order[:-1]], out=steps[1:])
@@ -34,12 +34,14 @@ def prefix_order(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     Only suffixes of at least ``length`` bytes take part. Also each one's dense rank: suffixes whose
     first ``length`` bytes are equal have the same.
     """
-    rank, size = data.astype("int64"), 1
+    rank, size, n = data.astype("int64"), 1, len(data) + 1
+    while size < 4 and 2 * size <= length:  # up to four bytes, numbers compare as their bytes do
+        rank, size = rank[:-size] << 8 * size | rank[size:], 2 * size
+    rank = ranks(rank)[1]
     while 2 * size <= length:
-        rank = ranks(rank[:-size] * (len(data) + 256) + rank[size:])[1]
-        size *= 2
+        rank, size = ranks(rank[:-size] * n + rank[size:])[1], 2 * size
     rest = length - size
-    return ranks(rank[: len(rank) - rest] * (len(data) + 256) + rank[rest:])
+    return ranks(rank[: len(rank) - rest] * n + rank[rest:])
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:

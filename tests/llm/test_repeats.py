@@ -41,7 +41,7 @@ def copied_passages():
     return docs + [(200 + i, docs[3][1], None, 1) for i in range(3)]
 
 
-@pytest.mark.parametrize("texts_a_block", [1000, 3])
+@pytest.mark.parametrize("texts_a_block", [5000, 3])
 @pytest.mark.parametrize("later_only", [True, False])
 def test_spans_as_found_byte_by_byte(spark, monkeypatch, texts_a_block, later_only):
     monkeypatch.setattr(repeats, "BLOCK_TEXTS", texts_a_block)
