@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from costflow.functions import domain
 from costflow.functions.numeric import cents, share
 from costflow.functions.text import name_or, utrim
-from costflow.operators.ordering import global_rank
+from costflow.operators.ordering import numbered_from
 
 COMPONENTS = ("material", "labor", "management", "transport", "other", "tax")
 COST_COLUMNS = tuple(f"{c}_cost" for c in COMPONENTS)
@@ -185,23 +185,24 @@ def current_cost_records(quotes: DataFrame) -> DataFrame:
 def replace_costs(costs: DataFrame, new_records: DataFrame) -> DataFrame:
     """Drop every stored record of the products in ``new_records`` and append those records."""
     kept = costs.join(new_records.select("product_code").distinct(), "product_code", "left_anti")
-    max_id = costs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    ranked = global_rank(new_records, [F.col("product_code")], "_n")
-    fresh = ranked.crossJoin(F.broadcast(max_id)).withColumn("id", F.col("_base") + F.col("_n")).drop("_base", "_n")
-    return kept.unionByName(fresh, allowMissingColumns=True)
+    return kept.unionByName(numbered_from(new_records, costs, [F.col("product_code")]), allowMissingColumns=True)
+
+
+def order_components(orders: DataFrame, bom: DataFrame, prices: DataFrame, rules: DataFrame) -> DataFrame:
+    """Unrounded cost components, ``subtotal`` and ``total`` of each order."""
+    o = orders.select("order_id", "product_code", F.coalesce("quantity", F.lit(1.0)).alias("quantity"), "amount")
+    joined = with_rules(o.join(unit_material_cost(bom, prices), "product_code", "left"), rules)
+    return apply_rules(joined, F.col("quantity") * F.coalesce("unit_material", F.lit(0.0)), F.lit(0.0))
 
 
 def order_costs(orders: DataFrame, bom: DataFrame, prices: DataFrame, rules: DataFrame) -> DataFrame:
     """Cost stored orders: materials scaled by quantity, labour hours 0, cents rounding.
 
     The per-unit material cost is aggregated once per product before it meets the
-    orders, so the BOM join never multiplies order rows.
+    orders, so the BOM join never multiplies order rows. An order without a quantity
+    counts as one unit.
     """
-    unit = unit_material_cost(bom, prices)
-    o = orders.select("order_id", "product_code", "quantity", "amount")
-    joined = with_rules(o.join(unit, "product_code", "left"), rules)
-    m = F.col("quantity") * F.coalesce("unit_material", F.lit(0.0))
-    costed = apply_rules(joined, m, F.lit(0.0))
+    costed = order_components(orders, bom, prices, rules)
     known = F.col("product_code").isNotNull()
     total_cost = cents("total")
     unit_cost = F.when(F.col("quantity") > 0, cents(F.col("total") / F.col("quantity"))).otherwise(F.lit(0.0))

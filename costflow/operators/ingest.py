@@ -419,23 +419,24 @@ def upsert_purchased_items(parsed: DataFrame, items: DataFrame) -> DataFrame:
 def revalue_after_purchases(records: DataFrame, items: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Stock and value after new purchase records, counting a re-sent purchase only by its change.
 
-    ``stored`` holds purchase records already applied; a record with the same id
-    contributes only the difference in quantity and value. Average price is
-    ``value / stock`` when stock is positive, else 0.
+    ``stored`` holds purchase records already applied. Where one is sent again, the old
+    quantity and value are taken back from the item it named then. Average price is
+    ``value / stock`` when stock is positive, else 0. Items without a purchase stay as they are.
     """
-    delta = records.select("purchase_id", "item_code", F.col("quantity").alias("dq"), F.col("total_amount").alias("dv"))
+    delta = records.select("item_code", F.col("quantity").alias("dq"), F.col("total_amount").alias("dv"))
     if stored is not None:
-        old = stored.select("purchase_id", F.col("item_code").alias("_oc"), F.col("quantity").alias("_oq"), F.col("total_amount").alias("_ov"))
-        delta = delta.join(old, "purchase_id", "left").select(
-            "purchase_id", "item_code", (F.col("dq") - F.coalesce("_oq", F.lit(0.0))).alias("dq"), (F.col("dv") - F.coalesce("_ov", F.lit(0.0))).alias("dv")
-        )
+        again = stored.join(records.select("purchase_id"), "purchase_id", "left_semi")
+        delta = delta.union(again.select("item_code", -F.col("quantity"), -F.col("total_amount")))
     per = delta.groupBy("item_code").agg(F.sum("dq").alias("_q"), F.sum("dv").alias("_v"))
     j = items.join(per, "item_code", "left")
-    s = F.coalesce("current_stock", F.lit(0.0)) + F.coalesce("_q", F.lit(0.0))
-    v = F.coalesce("total_value", F.lit(0.0)) + F.coalesce("_v", F.lit(0.0))
-    return j.withColumn("current_stock", s).withColumn("total_value", v).withColumn(
-        "weighted_avg_price", F.when(F.col("current_stock") > 0, F.col("total_value") / F.col("current_stock")).otherwise(F.lit(0.0))
-    ).drop("_q", "_v")
+    bought = F.col("_q").isNotNull()
+    s = F.coalesce("current_stock", F.lit(0.0)) + F.col("_q")
+    v = F.coalesce("total_value", F.lit(0.0)) + F.col("_v")
+    return j.withColumns({
+        "current_stock": F.when(bought, s).otherwise(F.col("current_stock")),
+        "total_value": F.when(bought, v).otherwise(F.col("total_value")),
+        "weighted_avg_price": F.when(~bought, F.col("weighted_avg_price")).when(s > 0, v / s).otherwise(F.lit(0.0)),
+    }).select(*items.columns)
 
 
 # --- BOM rows ------------------------------------------------------------------------------

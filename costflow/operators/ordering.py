@@ -35,3 +35,15 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         name, F.col("_off") + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)) + 1
     )
     return ranked.drop("_pid", "_mid", "_off")
+
+
+def numbered_from(new: DataFrame, stored: DataFrame, order: list[Column]) -> DataFrame:
+    """``new`` rows with ids that go on from the largest ``stored.id``, in ``order``."""
+    largest = stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
+    ranked = global_rank(new.drop("id"), order, "_n")
+    return ranked.crossJoin(F.broadcast(largest)).withColumn("id", F.col("_base") + F.col("_n")).drop("_base", "_n")
+
+
+def with_ids(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` with ids for the rows that have none, numbered in ``order`` from the largest id on."""
+    return df.where("id IS NOT NULL").unionByName(numbered_from(df.where("id IS NULL"), df, order))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costflow.session import checkpoint_root
+
 STORED = (
     "inventory_items",
     "bom_items",
@@ -29,3 +32,16 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_many(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read(spark, root, n) for n in names]
+
+
+def write_results(results: dict[str, DataFrame], job: str, folder: str | None = None) -> dict[str, DataFrame]:
+    """Write each table of a job's result to ``{folder}/{name}.parquet`` and return them read back.
+
+    By default the folder is a new one under the shared checkpoint folder. Spark's writer commits
+    each table as a whole, so a lost executor leaves no half of one.
+    """
+    spark = next(iter(results.values())).sparkSession
+    folder = folder or f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    for name, df in results.items():
+        df.write.parquet(table_path(folder, name))
+    return {name: spark.read.schema(df.schema).parquet(table_path(folder, name)) for name, df in results.items()}
