@@ -43,10 +43,5 @@ def name_or(name, fallback) -> Column:
     return F.when(blank(name), _col(fallback)).otherwise(name)
 
 
-def like_literal(c, text: str) -> Column:
-    """Case-insensitive (ASCII) containment of literal ``text``; ``_`` and ``%`` are plain characters."""
-    return F.instr(F.lower(_col(c)), text.lower()) > 0
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

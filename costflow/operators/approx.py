@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costflow.functions.text import utrim
 
 QUANTILES = (0.5, 0.9, 0.99)
-EXACT_UP_TO = 100
 
 
 def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -28,22 +25,8 @@ def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame
 def approx_amount_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per product: order count and the median, 90th and 99th percentile of the amount.
 
-    Products with at most 100 orders get the exact lower quantile (the smallest amount
-    with at least q*n amounts at or below it) from a window over their own rows, which
-    is bounded by 100; larger products use ``percentile_approx`` (a sketch of bounded size).
+    Each is a sketch of bounded size, exact while a product has no more orders than ``accuracy``.
     """
-    o = orders.where(F.col("product_code").isNotNull()).select("product_code", "amount")
-    n = o.groupBy("product_code").agg(F.count(F.lit(1)).alias("orders"))
-    small = o.join(n.where(F.col("orders") <= EXACT_UP_TO), "product_code")
-    w = Window.partitionBy("product_code").orderBy("amount")
-    small = small.withColumn("_rk", F.row_number().over(w))
-    picks = [F.max(F.when(F.col("_rk") == F.greatest(F.lit(1), F.ceil(F.col("orders") * q - 1e-9)), F.col("amount"))).alias(f"p{round(q * 100)}") for q in QUANTILES]
-    exact = small.groupBy("product_code", "orders").agg(*picks)
-    big = o.join(n.where(F.col("orders") > EXACT_UP_TO), "product_code")
-    approx = big.groupBy("product_code", "orders").agg(
-        *[F.percentile_approx("amount", q, accuracy).alias(f"p{round(q * 100)}") for q in QUANTILES]
-    )
-    return exact.unionByName(approx)
-
-
-__all__ = ["approx_distinct_customers", "approx_amount_quantiles", "math"]
+    known = orders.where(F.col("product_code").isNotNull())
+    picks = [F.percentile_approx("amount", q, accuracy).alias(f"p{round(q * 100)}") for q in QUANTILES]
+    return known.groupBy("product_code").agg(F.count(F.lit(1)).alias("orders"), *picks)

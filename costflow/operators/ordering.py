@@ -47,3 +47,20 @@ def numbered_from(new: DataFrame, stored: DataFrame, order: list[Column]) -> Dat
 def with_ids(df: DataFrame, order: list[Column]) -> DataFrame:
     """``df`` with ids for the rows that have none, numbered in ``order`` from the largest id on."""
     return df.where("id IS NOT NULL").unionByName(numbered_from(df.where("id IS NULL"), df, order))
+
+
+def sum_before(df: DataFrame, key: str, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``key`` that come earlier in ``order``.
+
+    A window over each key would put all rows of a frequent key into one task. Here the rows are
+    range-sorted by key and order, summed within each part, and each part starts from the sums of
+    the key's earlier parts. ``key`` must not be null.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = df.orderBy(key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(value).over(before.partitionBy("_pid", key).orderBy(*order)), F.lit(0.0))
+    totals = parts.groupBy(key, "_pid").agg(F.sum(value).alias("_sum"))
+    earlier = F.coalesce(F.sum("_sum").over(before.partitionBy(key).orderBy("_pid")), F.lit(0.0))
+    starts = totals.select(key, "_pid", earlier.alias("_start"))
+    return parts.withColumn(name, within).join(starts, [key, "_pid"]).withColumn(name, F.col(name) + F.col("_start")).drop("_pid", "_start")

@@ -36,6 +36,8 @@ third of all movements is spread over many tasks.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -331,7 +333,8 @@ def recent_movements(movements: DataFrame, n: int = 20, contains: str | None = N
     """
     m = movements.where(F.col("kind") != PURCHASE).dropDuplicates(["movement_id"])
     if contains is not None:
-        m = m.where(F.instr(F.lower("reference"), contains.lower()) > 0)
+        sought = contains.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+        m = m.where(F.translate("reference", ascii_uppercase, ascii_lowercase).contains(sought))
     order = [F.col("moved_at").desc_nulls_last(), F.col("seq").desc()]
     top = m.orderBy(*order).limit(n)
     return top.select(

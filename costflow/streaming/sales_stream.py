@@ -43,12 +43,11 @@ def _importer(spark: SparkSession, out_dir: str, orders: DataFrame, items: DataF
     files_dir = os.path.join(out_dir, "files")
     orders_dir = os.path.join(out_dir, "orders")
     id_schema = "order_id string, batch int"
+    # There is always something to read, so a failed read of earlier ids stops the import.
+    spark.createDataFrame([], "order_id string").write.mode("ignore").parquet(os.path.join(accepted_dir, "batch=-1"))
 
     def run(df: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.schema(id_schema).parquet(accepted_dir).where(F.col("batch") < batch_id).select("order_id")
-        except Exception:
-            earlier = spark.createDataFrame([], "order_id string")
+        earlier = spark.read.schema(id_schema).parquet(accepted_dir).where(F.col("batch") < batch_id).select("order_id")
         known = orders.select("order_id").unionByName(earlier)
         result = imports.import_sales(df, known, items, bom, rules)
         files = result["files"].persist()

@@ -118,6 +118,8 @@ def _batch_writer(folder: str):
 def run_stock_state_stream(spark: SparkSession, feed_dir: str, items: DataFrame, out_dir: str, checkpoint: str,
                            files_per_trigger: int = 1) -> str:
     """Run the stock state stream over everything in ``feed_dir`` and stop."""
+    # There is always something to read, so a failed read never passes for "no updates".
+    spark.createDataFrame([], OUT_SCHEMA).write.mode("ignore").parquet(os.path.join(out_dir, "batch=-1"))
     feed = spark.readStream.schema(MOVEMENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir)
     q = (
         stock_updates(feed, items)
@@ -134,10 +136,7 @@ def run_stock_state_stream(spark: SparkSession, feed_dir: str, items: DataFrame,
 def final_state(spark: SparkSession, out_dir: str, items: DataFrame) -> DataFrame:
     """Latest streamed state per item, and the opening state for items never updated."""
     opening = stock.opening_state(items)
-    try:
-        ups = spark.read.parquet(out_dir)
-    except Exception:
-        ups = spark.createDataFrame([], OUT_SCHEMA + ", batch int")
+    ups = spark.read.schema(OUT_SCHEMA + ", batch int").parquet(out_dir)
     latest = ups.groupBy("item_code").agg(F.max_by(F.struct("current_stock", "weighted_avg_price", "total_value", "movements"), F.struct("batch", "movements")).alias("u"))
     return opening.join(latest, "item_code", "left").select(
         "item_code",
