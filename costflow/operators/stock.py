@@ -29,9 +29,9 @@ cut into chunks of ``chunk_rows`` consecutive ``seq`` values per item:
 4. each chunk folds its movements into one affine map, groups of ``fanout`` chunk
    maps are composed in order, and the group maps of an item are composed last.
 
-No task ever holds more than ``chunk_rows`` movements or ``fanout`` maps of one
-item except the last level, ``span / (chunk_rows * fanout)`` maps, so an item with a
-third of all movements is spread over many tasks.
+No array ever holds more than ``chunk_rows`` movements or ``fanout`` maps of one item
+except the last level, ``span / (chunk_rows * fanout)`` maps. Movements are placed by item
+and group of chunks, so an item with a long history is spread over several tasks.
 """
 
 from __future__ import annotations

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costflow import tables
 from costflow.functions import domain
 from costflow.operators import changes
+from costflow.operators.ordering import with_ids
 from costflow.plans.sqlbits import trim_sql
 
 
-def delete_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every order delete change."""
+def delete_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Apply the order delete changes, write the remaining orders and return each change's outcome."""
     orders, ch = tables.read_many(spark, root, "sales_orders", "admin_changes")
-    return changes.delete_orders(orders, ch)[0]
+    outcomes, after = changes.delete_orders(orders, ch)
+    return tables.write_results({"outcomes": outcomes, "sales_orders": after}, "delete-orders", folder)["outcomes"]
 
 
 DELETE_ORDERS_SQL = f"""
@@ -24,10 +27,11 @@ FROM n
 """
 
 
-def delete_costs(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every cost delete change, with rows removed."""
+def delete_costs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Apply the cost delete changes, write the remaining costs and return each outcome with its rows removed."""
     costs, ch = tables.read_many(spark, root, "production_costs", "admin_changes")
-    return changes.delete_costs(costs, ch)[0]
+    outcomes, after = changes.delete_costs(costs, ch)
+    return tables.write_results({"outcomes": outcomes, "production_costs": after}, "delete-costs", folder)["outcomes"]
 
 
 DELETE_COSTS_SQL = f"""
@@ -40,44 +44,49 @@ FROM n LEFT JOIN r ON n.k = r.product_code
 """
 
 
-def _bom(spark, root):
+def _bom(spark, root, outcomes, folder):
+    """All changes to the BOM apply once, in their order; the tables after them are written."""
     bom, items, ch = tables.read_many(spark, root, "bom_items", "inventory_items", "admin_changes")
-    return changes.bom_changes(bom, items, ch)
+    result = changes.bom_changes(bom, items, ch)
+    all_items = with_ids(items.unionByName(result["new_items"], allowMissingColumns=True), [F.col("item_code")])
+    return tables.write_results({outcomes: result[outcomes], "bom_items": result["bom"], "inventory_items": all_items}, f"bom-{outcomes}", folder)[outcomes]
 
 
-def add_bom_lines(spark: SparkSession, root: str) -> DataFrame:
+def add_bom_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Outcome of every BOM add change, with registration flags."""
-    return _bom(spark, root)["add"]
+    return _bom(spark, root, "add", folder)
 
 
-def patch_bom_lines(spark: SparkSession, root: str) -> DataFrame:
+def patch_bom_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Outcome of every BOM patch change, with the line's values after it."""
-    return _bom(spark, root)["patch"]
+    return _bom(spark, root, "patch", folder)
 
 
-def delete_bom_lines(spark: SparkSession, root: str) -> DataFrame:
+def delete_bom_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Outcome of every BOM delete change."""
-    return _bom(spark, root)["delete"]
+    return _bom(spark, root, "delete", folder)
 
 
-def _items(spark, root):
+def _items(spark, root, outcomes, folder):
+    """All changes to items apply once, in their order; the tables after them are written."""
     items, bom, ch = tables.read_many(spark, root, "inventory_items", "bom_items", "admin_changes")
-    return changes.item_changes(items, bom, ch)
+    result = changes.item_changes(items, bom, ch)
+    return tables.write_results({outcomes: result[outcomes], "inventory_items": result["items"], "bom_items": result["bom"]}, f"items-{outcomes}", folder)[outcomes]
 
 
-def update_thresholds(spark: SparkSession, root: str) -> DataFrame:
+def update_thresholds(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Outcome of every threshold change."""
-    return _items(spark, root)["thresholds"]
+    return _items(spark, root, "thresholds", folder)
 
 
-def update_items(spark: SparkSession, root: str) -> DataFrame:
+def update_items(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Outcome of every item update change."""
-    return _items(spark, root)["update"]
+    return _items(spark, root, "update", folder)
 
 
-def delete_items(spark: SparkSession, root: str) -> DataFrame:
+def delete_items(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Outcome of every item delete change, with BOM lines removed."""
-    return _items(spark, root)["delete"]
+    return _items(spark, root, "delete", folder)
 
 
 _ITEM_CHANGES = f"""c AS (SELECT *, {trim_sql('target_key')} AS k FROM admin_changes WHERE target = 'items'),
@@ -121,16 +130,18 @@ FROM x LEFT JOIN g ON x.seq = g.seq WHERE x.action = 'delete'
 """
 
 
-def change_cost_rules(spark: SparkSession, root: str) -> DataFrame:
+def change_cost_rules(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The rule table after all rule changes."""
     rules, ch = tables.read_many(spark, root, "cost_config_items", "admin_changes")
-    return changes.change_cost_rules(rules, ch)[1].select("id", "item_name", "item_type", "default_value", "description", "is_active")
+    outcomes, after = changes.change_cost_rules(rules, ch)
+    return tables.write_results({"outcomes": outcomes, "cost_config_items": after}, "cost-rules", folder)["cost_config_items"].select("id", "item_name", "item_type", "default_value", "description", "is_active")
 
 
-def update_legacy_config(spark: SparkSession, root: str) -> DataFrame:
+def update_legacy_config(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The legacy configuration table after all updates."""
     cfg, ch = tables.read_many(spark, root, "cost_config", "admin_changes")
-    return changes.update_legacy_config(cfg, ch)[1].select("id", "config_type", "config_value", "updated_at")
+    outcomes, after = changes.update_legacy_config(cfg, ch)
+    return tables.write_results({"outcomes": outcomes, "cost_config": after}, "legacy-config", folder)["cost_config"].select("id", "config_type", "config_value", "updated_at")
 
 
 UPDATE_LEGACY_CONFIG_SQL = f"""

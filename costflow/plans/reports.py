@@ -142,11 +142,12 @@ ORDER BY duplicate_count DESC, product_code, material_code
 """
 
 
-def bom_unique_migration(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned BOM: the highest id per (product, material) pair."""
-    return reports.dedupe_bom(tables.read(spark, root, "bom_items")).select(
-        "id", "product_code", "material_code", "required_quantity", "unit", "notes", "created_at"
-    )
+def bom_unique_migration(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The cleaned BOM: the highest id per (product, material) pair. The pairs that were repeated are written beside it."""
+    bom = tables.read(spark, root, "bom_items")
+    after = reports.dedupe_bom(bom).select("id", "product_code", "material_code", "required_quantity", "unit", "notes", "created_at")
+    written = tables.write_results({"repeated_pairs": reports.bom_duplicates(bom), "bom_items": after}, "unique-bom", folder)
+    return written["bom_items"]
 
 
 BOM_UNIQUE_MIGRATION_SQL = """

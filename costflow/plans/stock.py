@@ -29,10 +29,11 @@ def replayed_inventory_by_category(spark: SparkSession, root: str) -> DataFrame:
     return stock.replayed_inventory_by_category(mv, items)
 
 
-def finished_goods_receipt(spark: SparkSession, root: str) -> DataFrame:
-    """Closing state of every product that received finished goods."""
+def finished_goods_receipt(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Closing state of every product that received finished goods; rejected receipts and ledger lines are written."""
     mv, items = tables.read_many(spark, root, "stock_movements", "inventory_items")
-    return stock.finished_goods_receipt(mv, items)[0]
+    received, rejected, ledger = stock.finished_goods_receipt(mv, items)
+    return tables.write_results({"received": received, "rejected": rejected, "ledger": ledger}, "receipts", folder)["received"]
 
 
 def purchase_valuation(spark: SparkSession, root: str) -> DataFrame:
