@@ -1,6 +1,6 @@
 """Finding and removing passages of benchmark items in training texts.
 
-Every batch of documents is one shard with its own FM-index over words. Runs of words that
+Every thousand documents are one shard with its own FM-index over words. Runs of words that
 no item has are left out first, which loses no occurrence. The items' windows are then searched
 backwards, located, and merged to spans. Documents are never shuffled.
 """
@@ -24,6 +24,7 @@ SPACED = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122
 
 #: Most item rows whose windows one pass over the documents searches; more take more passes.
 ITEMS_A_PASS = 20_000
+SHARD_DOCUMENTS = 1000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -91,9 +92,16 @@ def mark(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     return found
 
 
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few enough documents that their words and index need little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SHARD_DOCUMENTS):
+            yield batch.slice(at, SHARD_DOCUMENTS)
+
+
 def _marker(windows: Windows):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _shards(batches):
             texts = [words(t) for t in batch.column("text").to_pylist()]
             counts = np.array([len(w) for w in texts], "int64")
             starts = np.append(0, (counts + 1).cumsum())  # one place between documents
@@ -141,7 +149,7 @@ def remove(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _shards(batches):
             texts, hits = batch.column("text").to_pylist(), batch.column("hits").to_pylist()
             new = {"text": [without_hits(t, h) if h else t for t, h in zip(texts, hits)]}
             if "n_chars" in batch.schema.names:
