@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from costflow.llm import tables
 from costflow.llm.tokens import encoder, tokenizer_file
 
-#: Columns of the files: the document, the file's part number, ids before it in that part, its ids.
-FILE_SCHEMA = "doc_id long, part int, part_offset long, ids array<int>"
+#: Columns of the files: the document, the file's part number, ids in that part up to its end, its ids.
+FILE_SCHEMA = "doc_id long, part int, part_end long, ids array<int>"
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = 0) -> None:
@@ -43,10 +43,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                     [
                         rows.column("doc_id"),
                         pa.array(np.full(len(ids), part, "int32")),
-                        pa.array(before + ends[:-1], pa.int64()),
+                        pa.array(before + ends[1:], pa.int64()),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))),
                     ],
-                    names=["doc_id", "part", "part_offset", "ids"],
+                    names=["doc_id", "part", "part_end", "ids"],
                 )
                 before += int(ends[-1])
 
@@ -68,11 +68,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     Only one sum for each part is gathered, and that table has as many rows as there are files.
     """
     files = spark.read.schema(FILE_SCHEMA).orc(path)
-    sizes = files.groupBy("part").agg(F.max(F.col("part_offset") + F.size("ids")).alias("n"))
+    sizes = files.groupBy("part").agg(F.max("part_end").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start"))
     return files.join(F.broadcast(starts), "part").select(
-        "doc_id", (F.col("part_start") + F.col("part_offset")).alias("start"), "ids"
+        "doc_id", (F.col("part_start") + F.col("part_end") - F.size("ids")).alias("start"), "ids"
     )
 
 

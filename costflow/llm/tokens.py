@@ -18,6 +18,8 @@ import numpy as np
 PIECE = re.compile(r"[ \n\t]*[^ \n\t]+|[ \n\t]+\Z")
 #: White space outside that class; a text with any of it is encoded in one call.
 RARE_SPACE = re.compile(r"[^\S \n\t]")
+#: Letters whose lower case or composed form can depend on the tokenizer's own rules.
+BEYOND_LATIN = re.compile("[^\x00-\xff]")
 #: A longer piece is hardly met twice, so it is not worth keeping.
 LONGEST_KEPT = 64
 
@@ -25,37 +27,64 @@ LONGEST_KEPT = 64
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids; strings of special tokens count as text."""
 
-    def __init__(self, path: str, kept: int = 600_000):
+    def __init__(self, path: str, kept: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        #: White space changes no id here, so a word has one cache entry wherever it stands.
-        self.spaceless = not self.tokenizer.encode("  a  ", add_special_tokens=False).ids[1:]
+        #: White space and capitals change no id here, so a word has one cache entry wherever it stands.
+        self.plain = len(self.tokenizer.encode("  A  ", add_special_tokens=False).ids) == 1
+        #: Bytes of text that each id stands for. A vocabulary writes one character for each byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.size = np.zeros(max(vocabulary.values()) + 1, "int64")
+        for token, i in vocabulary.items():
+            self.size[i] = len(token.removesuffix("</w>") if self.plain else token)
         self.kept = kept
         self.cache: dict[str, bytes] = {}
 
-    def _raw(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, dtype="<u4").tobytes() for e in found]
+    def whole(self, text: str) -> bytes:
+        """The ids of ``text`` by one call of the tokenizer."""
+        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.plain:
+            return text.lower().split()
+        return PIECE.findall(text)
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Add pieces to the cache. A comma or full stop behind a letter is a word of its own."""
+        cache = self.cache
+        ended = [p for p in pieces if p[-1] in ".," and p[-2:-1].isalpha() and p[-2] < "ɐ"]
+        wanted = pieces.difference(ended).union([p[:-1] for p in ended], [".", ","]).difference(cache)
+        joined = [x for x in wanted if self.plain or x[0] in " \n\t" and x[-1] not in " \n\t"]
+        cache.update([(x, self.whole(x)) for x in wanted.difference(joined)])
+        if joined:
+            # One call for all of them; the bytes behind each id tell where a piece ends.
+            text = (" " if self.plain else "").join(joined)
+            found = np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum([len(x.encode()) for x in joined])
+            ends = (4 * np.searchsorted(self.size[found].cumsum(), ends) + 4).tolist()
+            raw = found.tobytes()
+            cache.update(zip(joined, [raw[a:b] for a, b in zip([0, *ends], ends)]))
+        cache.update([(p, cache[p[:-1]] + cache[p[-1]]) for p in ended])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one whole text; a missing text has none."""
         if not text:
             return b""
-        if RARE_SPACE.search(text):
-            return self._raw([text])[0]
-        pieces = text.split() if self.spaceless else PIECE.findall(text)
-        if len(self.cache) > self.kept:
-            self.cache.clear()
-        cache = self.cache
-        new = [p for p in set(pieces) if p not in cache]
-        if not new:
-            return b"".join(map(cache.__getitem__, pieces))
-        ids = dict(zip(new, self._raw(new)))
-        cache.update((p, i) for p, i in ids.items() if len(p) <= LONGEST_KEPT)
-        return b"".join([ids[p] if p in ids else cache[p] for p in pieces])
+        if RARE_SPACE.search(text) or self.plain and BEYOND_LATIN.search(text):
+            return self.whole(text)
+        pieces, cache = self._pieces(text), self.cache
+        new = set(pieces).difference(cache)
+        if new:
+            self._learn(new)
+        out = b"".join(map(cache.__getitem__, pieces))
+        if len(cache) > self.kept:
+            cache.clear()
+        for p in [p for p in new if len(p) > LONGEST_KEPT]:
+            cache.pop(p, None)
+        return out
 
 
 @functools.cache
