@@ -25,7 +25,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@functools.lru_cache(4)
+@functools.lru_cache(2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     def of(base: np.uint64) -> np.ndarray:
         out = np.full(1 << bits, base, "uint64")
@@ -61,7 +61,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(rows: np.ndarray, size: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def slices(rows: np.ndarray, size: int = 500_000) -> Iterator[tuple[int, int]]:
     """Runs of whole rows (first, behind the last) of about ``size`` bytes, so that hashing needs little memory."""
     a = 0
     while a < len(rows) - 1:

@@ -8,10 +8,10 @@ orders as well before their whole sets are compared.
 Equal sets count as one document. A member that many similar documents share would give all their
 pairs, so the search has two rounds:
 
-1. At each shared member, all documents are compared with the first of them, where the number of
-   shared members is promising. The links found form groups.
-2. Pairs that share a member but are in different groups are counted in full. The number of shared
-   prefix members bounds the similarity from above; pairs that can still be alike are compared.
+1. At each shared member, all documents are compared with the first of them. The links found form groups.
+2. Pairs that share a member but are in different groups are compared too.
+
+In both, a pair counts only where the member stands early enough in both sets for their sizes.
 
 What round 1 leaves out, round 2 finds, and pairs within a group add nothing to the groups.
 """
@@ -31,19 +31,24 @@ from costflow.llm.components import components
 LOWER = np.arange(256, dtype="uint8") + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype("uint8")
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
-#: At most so many common members are put last. More would only make the join slower, not wrong.
-MOST_COMMON = 200_000
-#: A member is counted in a batch of documents if at least so many of them have it.
-COUNTED_FROM = 3
+#: At most so many common members are put last. Any choice gives a valid order and the same result;
+#: it only keeps small the groups of documents that meet at a member.
+MOST_COMMON = 1_000_000
+#: A member is counted in a batch where at least this many documents have it, and is common from this sum on.
+COUNTED_FROM, COMMON_FROM = 2, 4
 
 
 def ngram_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's ``size``-word windows; a shorter text is one window."""
     data, rows = hashes.text_bytes(column)
-    words, at = hashes.word_hashes(LOWER[data], rows, SPACES)
-    grams = hashes.windows(words, size)
-    short = lambda a, b: hashes.windows(words[a:b], b - a)
-    return [np.unique(grams[a : b - size + 1]) if b - a >= size else short(a, b) if b > a else grams[:0] for a, b in zip(at, at[1:])]
+    sets = []
+    for first, behind in hashes.slices(rows):
+        some = LOWER[data[rows[first] : rows[behind]]]
+        words, at = hashes.word_hashes(some, rows[first : behind + 1] - rows[first], SPACES)
+        grams = hashes.windows(words, size)
+        for a, b in zip(at, at[1:]):
+            sets.append(np.unique(grams[a : b - size + 1] if b - a >= size else hashes.windows(words[a:b], max(1, b - a))))
+    return sets
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -67,53 +72,56 @@ def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
 
 
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, the number of n-grams and a hash of their set; each batch's first row also has its common members."""
+    """doc_id, the number of n-grams and a hash of their set; a batch's first row also has its common members."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = ngram_sets(batch.column("text"), size)
-            members, counts = np.unique(np.concatenate([*sets, np.zeros(0, "uint64")]), return_counts=True)
-            many = counts >= COUNTED_FROM
-            common = [{"member": int(m), "n": int(n)} for m, n in zip(members[many].view("int64"), counts[many])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(np.array([s.sum(dtype="uint64") for s in sets], "uint64").view("int64")),
-                    pa.array([common, *[None] * (len(sets) - 1)][: len(sets)], pa.list_(pa.struct([("member", pa.int64()), ("n", pa.int64())]))),
-                ],
-                names=["doc_id", "n", "sum", "common"],
-            )
+            members, n = np.unique(_short(np.concatenate([*sets, np.zeros(0, "uint64")])), return_counts=True)
+            common = pa.StructArray.from_arrays([pa.array(x[n >= COUNTED_FROM]) for x in (members, n)], names=["member", "n"])
+            ends = np.full(len(sets) + 1, len(common), "int32")
+            ends[0] = 0
+            columns = {
+                "doc_id": batch.column("doc_id"),
+                "n": pa.array([len(s) for s in sets], pa.int64()),
+                "sum": pa.array(np.array([s.sum(dtype="uint64") for s in sets], "uint64").view("int64")),
+                "common": pa.ListArray.from_arrays(ends, common),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     return docs.mapInArrow(run, "doc_id long, n long, sum long, common array<struct<member:long,n:long>>")
 
 
+def _short(members: np.ndarray) -> np.ndarray:
+    """48 bits are enough to meet by; whole hashes are compared later."""
+    return (members >> np.uint64(16)).view("int64")
+
+
 def _prefix_rows(docs: DataFrame, size: int, percent: int, common: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """(member, doc_id) for the prefix of each document in the first order; equal sets in a batch count once."""
+    """(member, doc_id, n, at) for the prefix of each set of n members in the first order; at counts from 0.
+
+    Equal sets in a batch count once. ``common`` is in ascending order.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, seen, members, docs_of = batch.column("doc_id").to_numpy(), set(), [], []
+            ids, seen, rows = batch.column("doc_id").to_numpy(), set(), []
             for doc, s in zip(ids, ngram_sets(batch.column("text"), size)):
                 key = (len(s), int(s.sum(dtype="uint64")))
                 if not len(s) or key in seen:
                     continue
                 seen.add(key)
-                p = prefix_length(len(s), percent)
+                p, first = prefix_length(len(s), percent), _short(s)
                 if len(common):
-                    i = np.minimum(np.searchsorted(common, s), len(common) - 1)
-                    how_common = np.where(common[i] == s, counts[i], 0)
-                    first = s[np.argsort(how_common, kind="stable")[:p]] if how_common.any() else s[:p]
-                else:
-                    first = s[:p]
-                members.append(first)
-                docs_of.append(np.full(len(first), doc))
-            if members:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((np.concatenate(members) >> np.uint64(16)).view("int64")), pa.array(np.concatenate(docs_of))], names=["member", "doc_id"]
-                )
+                    i = np.minimum(np.searchsorted(common, first), len(common) - 1)
+                    how_common = np.where(common[i] == first, counts[i], 0)
+                    if how_common.any():
+                        first = first[np.argsort(how_common, kind="stable")]
+                rows.append((first[:p], np.full(p, doc), np.full(p, len(s), "int32"), np.arange(p, dtype="int32")))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], names=["member", "doc_id", "n", "at"])
 
-    return docs.mapInArrow(run, "member long, doc_id long")
+    return docs.mapInArrow(run, "member long, doc_id long, n int, at int")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -142,36 +150,33 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = tables.stored(_profiles(docs, size), "profiles")
-    common = (
-        profiles.select(F.explode("common").alias("c")).groupBy("c.member").agg(F.sum("c.n").alias("n")).where("n >= 30")
-        .orderBy(F.desc("n"), "member").limit(MOST_COMMON).toPandas()
-    )
-    members, order = common["member"].to_numpy("int64").view("uint64"), np.argsort(common["member"].to_numpy("int64").view("uint64"))
-    rows = _prefix_rows(docs, size, percent, members[order], common["n"].to_numpy("int64")[order])
+    counts = profiles.select(F.explode("common").alias("c")).groupBy("c.member").agg(F.sum("c.n").alias("n"))
+    common = counts.where(F.col("n") >= COMMON_FROM).orderBy(F.desc("n"), "member").limit(MOST_COMMON).toPandas().sort_values("member")
+    rows = _prefix_rows(docs, size, percent, common["member"].to_numpy("int64"), common["n"].to_numpy("int64"))
 
     equal = profiles.where("n > 0").groupBy("n", "sum").agg(F.min("doc_id").alias("set_id"))
     sets = tables.stored(profiles.select("doc_id", "n", "sum").join(equal, ["n", "sum"], "left").select("doc_id", "n", "set_id"), "sets")
-    # (member, first document, document) wherever at least two documents meet
-    shared = rows.groupBy("member").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("k")).where("k > 1").drop("k")
-    meets = tables.stored(rows.join(shared, "member"), "meets")
-    name = sets.where("set_id IS NOT NULL").distinct()
-
-    def fit(n: str, m: str, shared: str) -> str:
-        """Whether sets of n and m members can be alike, given how many prefix members they share."""
-        rest = f"ceil({percent} * greatest({n}, {m}) / 100) - 1"
-        return (
-            f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})"
-            f" AND {shared} + {rest} >= {percent} * ({n} + {m}) / (100 + {percent})"
-        )
-
-    stars = meets.where("first <> doc_id").groupBy("first", "doc_id").agg(F.count(F.lit(1)).alias("k"))
-    stars = stars.join(name.toDF("doc_id", "n", "b"), "doc_id").join(name.toDF("first", "m", "a"), "first")
-    stars = stars.where("a <> b").where(fit("n", "m", "k")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = _verified(docs, stars, size, percent)
+    # (member, first document there, document) wherever at least two documents meet
+    shared = rows.groupBy("member").agg(F.min(F.struct("doc_id", "n", "at")).alias("first"), F.count(F.lit(1)).alias("k"))
+    meets = tables.stored(rows.join(shared.where("k > 1").drop("k"), "member"), "meets")
+    name = sets.where("set_id IS NOT NULL").select("doc_id", "set_id").distinct()
+
+    def early(x: str, y: str) -> str:
+        """Whether a member stands early enough in both sets.
+
+        Alike sets of n and m members share at least ``least`` of them. So they share one that has
+        at least least - 1 members behind it in either set.
+        """
+        least = f"ceil({percent} * ({x}.n + {y}.n) / (100 + {percent}))"
+        return f"{x}.at <= {x}.n - {least} AND {y}.at <= {y}.n - {least}"
+
+    stars = meets.alias("x").where("first.doc_id <> x.doc_id").where(early("x", "first")).select("doc_id", F.col("first.doc_id").alias("other")).distinct()
+    stars = stars.join(name.toDF("doc_id", "a"), "doc_id").join(name.toDF("other", "b"), "other").where("a <> b")
+    links = _verified(docs, stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), size, percent)
 
     groups = components(links)
-    placed = meets.select("member", "doc_id").join(name, "doc_id").join(groups, F.col("set_id") == F.col("id"), "left")
-    placed = placed.select("member", "n", "set_id", F.coalesce("component", "set_id").alias("g")).distinct()
+    placed = meets.select("member", "doc_id", "n", "at").join(name, "doc_id").join(groups, F.col("set_id") == F.col("id"), "left")
+    placed = placed.select("member", "n", "at", "set_id", F.coalesce("component", "set_id").alias("g")).distinct()
     mixed = (
         placed.groupBy("member", "g").agg(F.count(F.lit(1)).alias("k")).groupBy("member")
         .agg(F.max_by("g", F.struct("k", "g")).alias("largest"), F.count(F.lit(1)).alias("k")).where("k > 1").drop("k")
@@ -179,13 +184,9 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     # All of a member's documents against those outside its largest group
     placed = tables.stored(placed.join(mixed, "member"), "placed")
     x, y = placed.where("g <> largest").alias("x"), placed.alias("y")
-    across = x.join(y, F.expr(f"x.member = y.member AND x.g <> y.g AND (y.g = y.largest OR x.set_id < y.set_id) AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
-    across = across.select(
-        F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"), F.expr("least(x.n, y.n)").alias("n"), F.expr("greatest(x.n, y.n)").alias("m")
-    )
-    across = across.groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("k")).where(fit("n", "m", "k"))
-    more = _verified(docs, across, size, percent)
-    groups = components(links.union(more))
+    across = x.join(y, F.expr(f"x.member = y.member AND x.g <> y.g AND (y.g = y.largest OR x.set_id < y.set_id) AND {early('x', 'y')}"))
+    across = across.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    groups = components(links.union(_verified(docs, across, size, percent)))
     return sets.join(groups, F.col("set_id") == F.col("id"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set_id", "doc_id").alias("component_id"), "set_id"
     )

@@ -34,7 +34,7 @@ def near_copies():
     return docs + [(i, f"same  words\there {i % 2}", None, 1) for i in range(300, 306)]
 
 
-@pytest.mark.parametrize("common", [0, 200_000])
+@pytest.mark.parametrize("common", [0, 1_000_000])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, common):
     monkeypatch.setattr(similar, "MOST_COMMON", common)
     docs = near_copies() + odd_documents()
