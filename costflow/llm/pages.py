@@ -243,7 +243,7 @@ def trained() -> Field:
 
 
 def main_text(pages: DataFrame, model: Field) -> DataFrame:
-    """``pages`` (html and any other columns) with html replaced by text, the article's blocks joined by newlines.
+    """``pages`` (html and any other columns) with html replaced by text, the article's blocks with an empty line between them.
 
     A page that is null, empty or without an article has the empty text.
     """
@@ -253,7 +253,7 @@ def main_text(pages: DataFrame, model: Field) -> DataFrame:
             texts = []
             for page in batch.column("html").to_pylist():
                 found = blocks(page)
-                texts.append("\n".join(b.text for b, keep in zip(found, model.article(found)) if keep))
+                texts.append("\n\n".join(b.text for b, keep in zip(found, model.article(found)) if keep))
             others = [c for c in batch.schema.names if c != "html"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())], names=[*others, "text"])
 

@@ -37,9 +37,9 @@ PAGE = """<!DOCTYPE html><head><title>No</title><script>if (a < b) "</p>"</scrip
 def test_a_page_and_odd_rows(spark, model):
     rows = [(1, PAGE, "own"), (2, None, "own"), (3, "", None), (4, "<<<>>> &", None), (5, PAGE, "own"), (6, "<nav>" * 3000, None)]
     found = {r.page_id: r for r in pages.main_text(spark.createDataFrame(rows, "page_id long, html string, text string"), model).collect()}
-    assert found[1].text.split("\n") == [
+    assert found[1].text == "\n\n".join([
         "Café & more", "One bold line of the first paragraph that is long enough to read.",
         "Two words and a link in the second paragraph.", "An item of the article that explains something.",
-    ]
+    ])
     assert found[5].text == found[1].text and found[2].text == found[3].text == found[6].text == "" and len(found) == 6
     assert pages.main_text(spark.createDataFrame([], "page_id long, html string"), model).count() == 0
