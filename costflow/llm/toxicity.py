@@ -22,34 +22,34 @@ from pyspark.sql import functions as F
 from costflow.llm import tables
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Length of the strings that are counted to find typical ones, and most of them in a dictionary.
-STRING, MOST_STRINGS = 6, 2000
+#: Lengths of the strings that are counted to find typical ones. The ordinary dictionary has only the shorter.
+STRINGS = 6, 8
+#: Most strings in the toxic and in the ordinary dictionary. What the ordinary one lacks looks toxic by chance.
+MOST_TOXIC, MOST_ORDINARY = 2000, 10_000
+#: How many times its share of ordinary words a string's share of toxic texts' words is at least. Counted by
+#: words, a stem that one language's toxic texts repeat stands out, though many ordinary texts have it once.
+TYPICAL_FROM = 20
 #: Compression fails to match the last bytes of its input, so something common stands there.
 TAIL = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Bytes saved from which on a word counts, for each of the counts that the score weighs.
-SAVED = (3, 4, 6)
+SAVED = (2, 3, 4, 6)
 
 
-def typical(ours: dict[str, int], theirs: dict[str, int], texts: int, other_texts: int) -> list[str]:
-    """Strings in at least 2 % of our texts whose share there is over 20 times theirs, most frequent last."""
-    found = {
-        s: n for s, n in ours.items()
-        if n >= max(3, 0.02 * texts) and (n + 0.5) / texts > 20 * (theirs.get(s, 0) + 0.5) / other_texts
-    }
-    return sorted(found, key=lambda s: (found[s], s))[-MOST_STRINGS:]
+def strings_of(word: str) -> set[str]:
+    return {word[i : i + n] for n in STRINGS for i in range(max(1, len(word) - n + 1))}
 
 
 def chained(strings: list[str]) -> list[str]:
-    """Overlapping strings put together to longer ones, in about the same order."""
+    """Overlapping strings of one length put together to longer ones, in about the same order."""
     left, out = dict.fromkeys(strings), []
     for s in reversed(strings):
         if s not in left:
             continue
         del left[s]
-        grown = True
+        size, grown = len(s), True
         while grown:
-            behind = next((x for x in left if x[:-1] == s[1 - STRING :]), None)
-            before = next((x for x in left if x[1:] == s[: STRING - 1]), None) if behind is None else None
+            behind = next((x for x in left if x[:-1] == s[1 - size :]), None)
+            before = next((x for x in left if x[1:] == s[: size - 1]), None) if behind is None else None
             grown = behind is not None or before is not None
             if grown:
                 s = s + behind[-1] if before is None else before[0] + s
@@ -122,26 +122,37 @@ def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_ordinar
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: tuple[Counter, Counter] = Counter(), Counter()
+            texts: tuple[Counter, Counter] = Counter(), Counter()
+            words: tuple[Counter, Counter] = Counter(), Counter()
             for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
-                words = {f" {w} " for w in WORD.findall((text or "").lower())}
-                counts[toxic].update({w[i : i + STRING] for w in words for i in range(max(1, len(w) - STRING + 1))} | {""})
+                found = Counter({"": 0})
+                for w, n in Counter(WORD.findall((text or "").lower())).items():
+                    found.update(dict.fromkeys(strings_of(f" {w} ") | {""}, n))
+                texts[toxic].update(found.keys())
+                words[toxic].update(found)
             for toxic in (0, 1):
-                n = list(counts[toxic].values())
-                both = [[0] * len(n), n] if toxic else [n, [0] * len(n)]
-                columns = [pa.array(list(counts[toxic]), pa.string()), *(pa.array(x, pa.int64()) for x in both)]
-                yield pa.RecordBatch.from_arrays(columns, names=["string", "ordinary", "toxic"])
-
-    counts = sample.mapInArrow(count, "string string, ordinary long, toxic long").groupBy("string").agg(F.sum("ordinary").alias("o"), F.sum("toxic").alias("t"))
-    counts = tables.stored(counts.where("o + t >= 3"), "strings")
-    # The empty string stands for all texts; no other is more frequent.
-    top = {c: counts.orderBy(F.desc(c), "string").limit(10 * MOST_STRINGS).collect() for c in ("o", "t")}
-    ours, theirs = ({r.string: r[c] for r in top["t"] + top["o"]} for c in ("t", "o"))
-    texts = ours.pop("", 0), theirs.pop("", 0)
-    if not all(texts):
+                columns = [pa.array(list(texts[toxic]), pa.string()), pa.array([toxic] * len(texts[toxic]), pa.int32())]
+                columns += [pa.array([c[toxic][s] for s in texts[toxic]], pa.int64()) for c in (texts, words)]
+                yield pa.RecordBatch.from_arrays(columns, names=["string", "toxic", "texts", "words"])
+
+    counts = sample.mapInArrow(count, "string string, toxic int, texts long, words long").groupBy("string").agg(
+        *(F.sum(F.when(F.col("toxic") == k, F.col(c)).otherwise(0)).alias(f"{c}{k}") for c in ("texts", "words") for k in (0, 1))
+    )
+    counts = tables.stored(counts.where("string = '' OR texts0 + texts1 >= 3"), "strings")
+    # The empty string stands for all texts and words.
+    total = counts.where("string = ''").first()
+    if not total or not total.texts0 or not total.texts1:
         return Model([], [])
-    ordinary = sorted((s for s in theirs if theirs[s]), key=lambda s: (theirs[s], s))[-MOST_STRINGS:]
-    model = Model(chained(typical(ours, theirs, *texts)), chained(ordinary))
+    counts = counts.where("string <> ''")
+    typical = (F.col("texts1") >= max(3, 0.02 * total.texts1)) & (
+        (F.col("words1") + 0.5) * max(1, total.words0) > TYPICAL_FROM * (F.col("words0") + 0.5) * max(1, total.words1)
+    )
+
+    def most_frequent_last(df: DataFrame, by: str, most: int) -> list[str]:
+        return [r.string for r in df.orderBy(F.desc(by), F.desc("string")).limit(most).collect()][::-1]
+
+    short = counts.where(~typical & (F.col("texts0") > 0) & (F.length("string") <= STRINGS[0]))
+    model = Model(chained(most_frequent_last(counts.where(typical), "texts1", MOST_TOXIC)), most_frequent_last(short, "texts0", MOST_ORDINARY))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,6 +24,19 @@ def test_words_with_a_known_stem_are_found(spark):
         assert 0 <= r.score <= 1 and r.predicted == (r.doc_id >= 100 and r.doc_id % 4 == 0) == (r.score >= 0.5)
 
 
+def test_a_stem_that_ordinary_texts_have_once_still_marks_those_that_repeat_it(spark):
+    docs = []
+    for i in range(100, 500):
+        w = prose(i, 60).split()
+        # The stem is made up for the test; a sixth of the ordinary texts have it by chance.
+        for k in range(6 if i % 4 == 0 else i % 8 == 1):
+            w[5 + 8 * k] = f"grumpflick{'abcde'[(i + k) % 5]}"
+        docs.append((i, " ".join(w), None, 1))
+    df = spark.createDataFrame(docs, SCHEMA).repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100, 400)], "doc_id long, toxic int")
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in toxicity.scores(df, toxicity.fit(df, labels)).collect())
+
+
 def test_without_labels_nothing_is_toxic(spark):
     df = spark.createDataFrame(odd_documents(), SCHEMA)
     model = toxicity.fit(df, spark.createDataFrame([(4, None)], "doc_id long, toxic int"))
