@@ -7,6 +7,7 @@ All but the last return the columns of documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costflow.llm import decontamination, packing, quality, repeats, similar, tables
 from costflow.llm.tokens import tokenizer_file
@@ -18,10 +19,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    groups = similar.similar_groups(docs.select("doc_id", "text"))
-    first = tables.stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-of-group")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near copies: the one with the smallest doc_id, each row counting as a document."""
+    keyed = similar.with_keys(docs)
+    groups = similar.keyed_groups(keyed.select(F.col("key").alias("doc_id"), "text"))
+    first = tables.stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")), "first-of-group")
+    return keyed.join(first, "key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

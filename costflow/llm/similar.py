@@ -140,15 +140,41 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     return tables.stored(both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long"), "alike")
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column key that no two rows share: the doc_id, where no other row has it.
+
+    Of the rows with one doc_id, one has it as its key. The others, and those without a doc_id, get numbers
+    above all ids; rows are numbered in a written copy for that.
+    """
+    ids = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count()
+    if ids.where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("key", F.col("doc_id").cast("long"))
+    rows = tables.stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    ids = rows.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("key")).agg(F.min("row").alias("row"))
+    ids = tables.stored(ids, "ids")
+    start = max(-1, ids.agg(F.max("key")).first()[0] or 0) + 1
+    # Beyond the largest number, as with hashes for ids, the count goes on from the smallest.
+    number = F.coalesce(F.try_add(F.lit(start).cast("long"), F.col("row")), F.col("row") + F.lit(-(2**63)))
+    return rows.join(ids, "row", "left").withColumn("key", F.coalesce("key", number)).select(*docs.columns, "key")
+
+
 def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """For each document (doc_id, text): n_shingles, its group's component_id, and the same for equal sets.
 
     Two documents are linked if ``percent`` of all their different ``size``-word windows are in both.
     component_id is the smallest doc_id that links lead to. Texts without words, null ones included,
-    are linked with nothing. A doc_id that occurs more than once has a row for each occurrence, all in
-    one group only if their texts are. Rows with a null doc_id are left out, since no link could name them.
+    are linked with nothing. Each row counts as a document of its own, by its key from ``with_keys``, where
+    a doc_id is null or occurs more than once; such a key is also the component_id of a group without another.
     """
-    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    keyed = with_keys(docs.select("doc_id", "text"))
+    groups = keyed_groups(keyed.select(F.col("key").alias("doc_id"), "text"), percent, size)
+    others = keyed.where("doc_id IS NULL OR key <> doc_id").select("key", F.col("doc_id").cast("long").alias("own"), F.lit(True).alias("other"))
+    named = groups.join(others, F.col("doc_id") == F.col("key"), "left")
+    return named.select(F.when(F.col("other"), F.col("own")).otherwise(F.col("doc_id")).alias("doc_id"), "n_shingles", "component_id", "set_id")
+
+
+def keyed_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
+    """The groups of documents whose doc_id is a long, never null and unique."""
     profiles = tables.stored(_profiles(docs, size), "profiles")
     counts = profiles.select(F.explode("common").alias("c")).groupBy("c.member").agg(F.sum("c.n").alias("n"))
     common = counts.where(F.col("n") >= COMMON_FROM).orderBy(F.desc("n"), "member").limit(MOST_COMMON).toPandas().sort_values("member")

@@ -1,8 +1,13 @@
+import os
 import random
+import sys
 
 import pytest
 from llm.rows import SCHEMA, odd_documents, prose
 
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+
+import corpus_pipeline
 from costflow.llm import similar
 from costflow.llm.components import components
 
@@ -43,6 +48,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, common):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_groups(docs)
 
 
+def test_rows_count_by_themselves_where_ids_are_null_or_repeated(spark):
+    x, y, z = prose(1, 80), prose(2, 80), prose(3, 80)
+    docs = [(3, x), (5, x + " end"), (5, y), (7, y), (None, z), (None, z), (None, prose(4, 80)), (None, None), (9, prose(5, 80))]
+    df = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    rows = similar.similar_groups(df).collect()
+    assert sorted(str(r.doc_id) for r in rows) == sorted(str(i) for i, _ in docs)
+    assert len({r.component_id for r in rows}) == 6
+    assert {r.component_id for r in rows if r.doc_id == 3} == {3} and {r.component_id for r in rows if r.doc_id == 9} == {9}
+    assert len({r.component_id for r in rows if r.doc_id == 5}) == 2
+    kept = corpus_pipeline.keep_one_of_similar(spark, df, "").collect()
+    assert len(kept) == 6 and {r.text for r in kept} == {x, y, z, prose(4, 80), None, prose(5, 80)}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similar.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
