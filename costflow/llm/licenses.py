@@ -55,8 +55,8 @@ NOTICES = {
     ),
 }
 
-#: Every notice has one of these; a paragraph without any is not looked at further.
-CUE = "(?i)licen[cs]|copyright|rights reserved|permission|public domain|redistribut|free software"
+#: Every notice has one of these, maybe with a line break inside; a paragraph without any is not looked at further.
+CUE = r"(?i)licen[cs]|copyright|rights\W+reserved|permission|public\W+domain|redistribut|free\W+software"
 #: Share of a known notice's n-grams that a paragraph must have to confirm its family.
 CONFIRMED_FROM = 0.6
 
@@ -104,30 +104,50 @@ class Model:
         return F.greatest(*shares)
 
 
-def scan(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id and licenses: for each paragraph with a licence notice its number, family, probability and resemblance.
-
-    A paragraph is a line. The classifier's family counts if its probability reaches the threshold and a
-    known notice of that family confirms it; a notice that only one of the two sees is reported as
-    unknown. Null and empty texts have no notices. Repeated rows are scanned one by one.
-    """
-    # One row for each paragraph with a cue; the text's other paragraphs leave no rows.
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda t, i: F.struct(i.alias("paragraph"), t.alias("text"))), lambda x: x["text"].rlike(CUE))
-    grams = F.transform(F.coalesce(lines, F.array().cast("array<struct<paragraph:int,text:string>>")), lambda x: F.struct(x["paragraph"].alias("paragraph"), ngrams(x["text"]).alias("ngrams")))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(F.col("text").rlike(CUE), grams).alias("found"))
-    scored = F.transform("found", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["ngrams"].alias("ngrams"), model.probabilities(x["ngrams"]).alias("p")))
-    found = found.select("doc_id", scored.alias("found"))
+def judged(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with the paragraphs in found (first and last line, text) judged: family, probability, resemblance and sure."""
+    scored = F.transform("found", lambda x: F.struct(x["first"].alias("first"), x["last"].alias("last"), ngrams(x["text"]).alias("ngrams")))
+    docs = docs.withColumn("found", scored)
+    scored = F.transform("found", lambda x: F.struct(x["first"].alias("first"), x["last"].alias("last"), x["ngrams"].alias("ngrams"), model.probabilities(x["ngrams"]).alias("p")))
+    docs = docs.withColumn("found", scored)
 
     def verdict(x: Column) -> Column:
         best = F.array_max(x["p"])
         family = F.element_at(F.lit(model.families), F.array_position(x["p"], best).cast("int"))
-        return F.struct(x["paragraph"].alias("paragraph"), family.alias("family"), best.alias("probability"), model.resemblance(x["ngrams"], family).alias("resemblance"))
+        return F.struct(x["first"].alias("first"), x["last"].alias("last"), family.alias("family"), best.alias("probability"), model.resemblance(x["ngrams"], family).alias("resemblance"))
+
+    docs = docs.withColumn("found", F.transform("found", verdict))
+    sure = lambda x: (x["family"] != UNKNOWN) & (x["probability"] >= model.threshold) & (x["resemblance"] >= CONFIRMED_FROM)
+    return docs.withColumn("found", F.transform("found", lambda x: x.withField("sure", sure(x))))
 
-    found = found.select("doc_id", F.transform("found", verdict).alias("found"))
-    sure = lambda x: (x["probability"] >= model.threshold) & (x["resemblance"] >= CONFIRMED_FROM)
+
+def scan(docs: DataFrame, model: Model) -> DataFrame:
+    """doc_id and licenses: for each paragraph with a licence notice its first line, family, probability and resemblance.
+
+    A paragraph is a line, or the lines up to the next one that is empty (but for comment signs) or is a
+    notice itself: so a wrapped notice is found, and one that stands among other lines too. The classifier's
+    family counts if its probability reaches the threshold and a known notice of that family confirms it; a
+    line that only one of the two sees is reported as unknown, unless it is part of a wrapped notice. Null and
+    empty texts have no notices. Repeated rows are scanned one by one.
+    """
+    cued = lambda found: F.filter(found, lambda x: x["text"].rlike(CUE))
+    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(F.col("text").rlike(CUE), F.split("text", "\n")).alias("lines"))
+    single = F.transform("lines", lambda t, i: F.struct(i.alias("first"), i.alias("last"), t.alias("text")))
+    found = judged(lines.withColumn("found", cued(single)), model).withColumnRenamed("found", "single")
+
+    # Lines between which the others are put together
+    own = found.withColumn("own", F.transform(F.filter("single", lambda x: x["sure"]), lambda x: x["first"]))
+    ends = F.transform("lines", lambda t, i: F.when(~t.rlike(r"[\p{L}\p{N}]") | F.array_contains("own", i), i))
+    ends = own.withColumn("ends", F.concat(F.array(F.lit(-1)), F.filter(ends, lambda i: i.isNotNull()), F.array(F.size("lines"))))
+    runs = F.zip_with("ends", F.slice("ends", 2, 1_000_000_000), lambda a, b: F.struct((a + 1).alias("first"), (b - 1).alias("last")))
+    runs = ends.withColumn("runs", F.filter(runs, lambda x: x["last"] > x["first"]))
+    texts = F.transform("runs", lambda x: x.withField("text", F.array_join(F.slice("lines", x["first"] + 1, x["last"] - x["first"] + 1), " ")))
+    found = judged(runs.withColumn("found", cued(texts)), model).withColumn("wrapped", F.filter("found", lambda x: x["sure"]))
+
+    alone = lambda x: (x["family"] != UNKNOWN) & ~F.exists("wrapped", lambda w: (w["first"] <= x["first"]) & (x["first"] <= w["last"]))
     named = F.transform(
-        F.filter("found", lambda x: x["family"] != UNKNOWN),
-        lambda x: F.struct(x["paragraph"].alias("paragraph"), F.when(sure(x), x["family"]).otherwise(UNKNOWN).alias("family"), x["probability"].alias("probability"), x["resemblance"].alias("resemblance")),
+        F.array_sort(F.concat(F.filter("single", alone), "wrapped")),
+        lambda x: F.struct(x["first"].alias("paragraph"), F.when(x["sure"], x["family"]).otherwise(UNKNOWN).alias("family"), x["probability"].alias("probability"), x["resemblance"].alias("resemblance")),
     )
     none = F.array().cast("array<struct<paragraph:int,family:string,probability:double,resemblance:double>>")
     return found.select("doc_id", F.coalesce(named, none).alias("licenses"))

@@ -25,6 +25,27 @@ def test_notices_are_named_and_other_sentences_are_not(spark, model):
     assert licenses.scan(spark.createDataFrame([], SCHEMA), model).count() == 0
 
 
+WRAPPED = {
+    "GPL": """# This program is free software: you can redistribute it and/or
+# modify it under the terms of the GNU General Public License as
+# published by the Free Software Foundation, either version 3 of
+# the License, or (at your option) any later version.
+#
+import os""",
+    "BSD": """ * All rights reserved.
+ * Redistribution and use in source and binary forms, with or
+ * without modification, are permitted provided that the
+ * following conditions are met:
+ */""",
+}
+
+
+def test_wrapped_notices_are_named(spark, model):
+    docs = [(i, f"{prose(i, 20)}\n\n{text}\n{prose(i + 50, 20)}", None, 1) for i, text in enumerate(WRAPPED.values(), 100)]
+    rows = {r.doc_id: [(x.paragraph, x.family) for x in r.licenses] for r in licenses.scan(spark.createDataFrame(docs, SCHEMA), model).collect()}
+    assert rows == {100: [(2, "GPL")], 101: [(2, "all rights reserved"), (3, "BSD")]}
+
+
 def test_the_scan_runs_no_python(spark, model):
     plan = licenses.scan(spark.createDataFrame(odd_documents(), SCHEMA), model)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
