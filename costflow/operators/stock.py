@@ -13,7 +13,7 @@ sales issue        S-q    A                                           (S-q)*A
 production issue   S-q    A                                           V
 =================  =====  ==========================================  ============
 
-A purchase without a price is skipped. ``revalue=True`` sets ``V = S*A`` after every
+A stock that rounds to 0 at 6 decimals counts as 0. A purchase without a price is skipped. ``revalue=True`` sets ``V = S*A`` after every
 movement, which corrects the stale value that production issues leave behind.
 
 **How the replay scales.** Stock is a running sum, but price and value depend on the
@@ -49,6 +49,11 @@ FANOUT = 4096
 
 PURCHASE, RECEIPT, ISSUE, PRODUCTION = "purchase", "receipt", "issue", "production"
 
+#: What a period moved, by kind of movement.
+MOVED = {"purchased": PURCHASE, "received": RECEIPT, "issued": ISSUE, "consumed": PRODUCTION}
+#: A stock closer to 0 than this is 0; sums of decimal quantities leave such remains.
+NOTHING = 0.5e-6
+
 _MAP = ("a", "b", "c", "d", "e", "g")
 _IDENTITY = (1.0, 0.0, 0.0, 0.0, 1.0, 0.0)
 
@@ -85,13 +90,14 @@ def _step(x: Column, s: Column, revalue: bool):
     is_r = kind == RECEIPT
     priced_r = is_r & p.isNotNull()
     cost = q * p + f
-    pos = s1 > 0
+    pos = s1 >= NOTHING
+    empty, emptied = F.abs(s) < NOTHING, F.abs(s1) < NOTHING
     # price row (a, b, c): A' = a*A + b*V + c
-    a = F.when(is_p, zero).when(priced_r, F.when(s == 0, zero).when(s1 == 0, zero).otherwise(s / s1)).otherwise(one)
+    a = F.when(is_p, zero).when(priced_r, F.when(empty | emptied, zero).otherwise(s / s1)).otherwise(one)
     b = F.when(is_p, F.when(pos, one / s1).otherwise(zero)).otherwise(zero)
     c = (
         F.when(is_p, F.when(pos, cost / s1).otherwise(zero))
-        .when(priced_r, F.when(s == 0, p).when(s1 == 0, zero).otherwise(q * p / s1))
+        .when(priced_r, F.when(empty, p).when(emptied, zero).otherwise(q * p / s1))
         .otherwise(zero)
     )
     # value row (d, e, g): V' = d*A + e*V + g
@@ -147,17 +153,21 @@ def _fold_maps(arr: Column) -> Column:
     return F.aggregate(arr, _identity({}), merge)
 
 
-def replay(movements: DataFrame, items: DataFrame, revalue: bool = False, chunk_rows: int = CHUNK_ROWS,
-           fanout: int = FANOUT) -> DataFrame:
-    """Closing ``item_code, current_stock, weighted_avg_price, total_value, movements`` per item.
+def _moved(kind: str) -> Column:
+    return F.aggregate("arr", F.lit(0.0), lambda acc, x: acc + F.when(x["kind"] == kind, x["q"]).otherwise(0.0))
 
-    ``movements`` needs ``movement_id, seq, item_code, kind, quantity, unit_price,
-    other_fees``; copies share ``movement_id`` and are applied once. Codes missing
-    from ``items`` are ignored; items without movements keep their opening state.
+
+def period_maps(movements: DataFrame, items: DataFrame, period: Column, revalue: bool = False,
+                chunk_rows: int = CHUNK_ROWS, fanout: int = FANOUT) -> DataFrame:
+    """One affine map for each item and period with movements, and what the period moved.
+
+    Movements apply by ``period``, then ``seq``, then ``movement_id``. Returns ``item_code, period, mp``,
+    the number of movements ``n`` and the sums of quantity ``purchased, received, issued, consumed``.
     """
     opening = opening_state(items)
     mv = applicable(movements).select(
         "item_code",
+        period.alias("period"),
         "seq",
         F.struct(
             F.col("seq").alias("seq"),
@@ -168,54 +178,96 @@ def replay(movements: DataFrame, items: DataFrame, revalue: bool = False, chunk_
             F.col("other_fees").cast("double").alias("f"),
         ).alias("m"),
     )
+    keys = ["item_code", "period", "grp"]
     mv = mv.withColumn("chunk", F.floor(F.col("seq") / chunk_rows)).withColumn("grp", F.floor(F.col("chunk") / fanout))
-    mv = mv.repartition("item_code", "grp")
-    chunks = mv.groupBy("item_code", "grp", "chunk").agg(F.array_sort(F.array_distinct(F.collect_list("m"))).alias("arr"))
-    chunks = chunks.withColumn(
-        "dq", F.aggregate("arr", F.lit(0.0), lambda acc, x: acc + signed_quantity(x["kind"], x["q"]))
-    ).withColumn("n", F.size("arr").cast("long"))
-    w_local = Window.partitionBy("item_code", "grp").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = mv.repartition(*keys).groupBy(*keys, "chunk").agg(F.array_sort(F.array_distinct(F.collect_list("m"))).alias("arr"))
+    chunks = chunks.withColumns({**{c: _moved(kind) for c, kind in MOVED.items()}, "n": F.size("arr").cast("long")})
+    chunks = chunks.withColumn("dq", F.col("purchased") + F.col("received") - F.col("issued") - F.col("consumed"))
+    w_local = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("local_before", F.coalesce(F.sum("dq").over(w_local), F.lit(0.0)))
 
-    groups = chunks.groupBy("item_code", "grp").agg(F.sum("dq").alias("gdq"))
-    w_grp = Window.partitionBy("item_code").orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)
+    groups = chunks.groupBy(*keys).agg(F.sum("dq").alias("gdq"))
+    w_grp = Window.partitionBy("item_code").orderBy("period", "grp").rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.join(opening.select("item_code", "s0"), "item_code").withColumn(
         "grp_start", F.col("s0") + F.coalesce(F.sum("gdq").over(w_grp), F.lit(0.0))
     )
-    chunks = chunks.join(groups.select("item_code", "grp", "grp_start"), ["item_code", "grp"])
-    chunk_maps = chunks.select(
-        "item_code",
-        "grp",
-        "chunk",
-        "dq",
-        "n",
-        _fold_movements(F.col("arr"), F.col("grp_start") + F.col("local_before"), revalue).alias("mp"),
+    chunks = chunks.join(groups.select(*keys, "grp_start"), keys)
+    sums = ["n", *MOVED]
+    maps = chunks.select(
+        *keys, "chunk", *sums, _fold_movements(F.col("arr"), F.col("grp_start") + F.col("local_before"), revalue).alias("mp")
     )
-    grp_maps = chunk_maps.groupBy("item_code", "grp").agg(
-        F.array_sort(F.collect_list(F.struct("chunk", *[F.col(f"mp.{k}").alias(k) for k in _MAP]))).alias("ms"),
-        F.sum("dq").alias("dq"),
-        F.sum("n").alias("n"),
-    ).select("item_code", "grp", "dq", "n", _fold_maps(F.col("ms")).alias("mp"))
-    item_maps = grp_maps.groupBy("item_code").agg(
-        F.array_sort(F.collect_list(F.struct("grp", *[F.col(f"mp.{k}").alias(k) for k in _MAP]))).alias("ms"),
-        F.sum("dq").alias("dq"),
-        F.sum("n").alias("n"),
-    ).select("item_code", "dq", "n", _fold_maps(F.col("ms")).alias("mp"))
-
-    out = opening.join(item_maps, "item_code", "left")
+    for outer, order in ((keys, "chunk"), (keys[:2], "grp")):
+        maps = maps.groupBy(*outer).agg(
+            F.array_sort(F.collect_list(F.struct(order, *[F.col(f"mp.{k}").alias(k) for k in _MAP]))).alias("ms"),
+            *[F.sum(c).alias(c) for c in sums],
+        ).withColumn("mp", _fold_maps(F.col("ms"))).drop("ms")
+    return maps
+
+
+def _apply(mp, price: Column, value: Column) -> tuple[Column, Column]:
+    """Average price and value after the movements of a map."""
+    return (
+        mp["a"] * price + mp["b"] * value + mp["c"],
+        mp["d"] * price + mp["e"] * value + mp["g"],
+    )
+
+
+def replay(movements: DataFrame, items: DataFrame, revalue: bool = False, chunk_rows: int = CHUNK_ROWS,
+           fanout: int = FANOUT) -> DataFrame:
+    """Closing ``item_code, current_stock, weighted_avg_price, total_value, movements`` per item.
+
+    ``movements`` needs ``movement_id, seq, item_code, kind, quantity, unit_price,
+    other_fees``; copies share ``movement_id`` and are applied once. Codes missing
+    from ``items`` are ignored; items without movements keep their opening state.
+    """
+    item_maps = period_maps(movements, items, F.lit(0), revalue, chunk_rows, fanout)
+    out = opening_state(items).join(item_maps, "item_code", "left")
     has = F.col("mp").isNotNull()
-    a0, v0 = F.col("a0"), F.col("v0")
-    price = F.col("mp.a") * a0 + F.col("mp.b") * v0 + F.col("mp.c")
-    value = F.col("mp.d") * a0 + F.col("mp.e") * v0 + F.col("mp.g")
+    price, value = _apply(F.col("mp"), F.col("a0"), F.col("v0"))
+    dq = F.col("purchased") + F.col("received") - F.col("issued") - F.col("consumed")
     return out.select(
         "item_code",
-        F.when(has, F.col("s0") + F.col("dq")).otherwise(F.col("s0")).alias("current_stock"),
-        F.when(has, price).otherwise(a0).alias("weighted_avg_price"),
-        F.when(has, value).otherwise(v0).alias("total_value"),
+        F.when(has, F.col("s0") + dq).otherwise(F.col("s0")).alias("current_stock"),
+        F.when(has, price).otherwise(F.col("a0")).alias("weighted_avg_price"),
+        F.when(has, value).otherwise(F.col("v0")).alias("total_value"),
         F.coalesce("n", F.lit(0)).cast("long").alias("movements"),
     )
 
 
+def monthly_report(movements: DataFrame, items: DataFrame, **kw) -> DataFrame:
+    """Opening stock, movements by kind, and closing stock, price and value of each item in each month.
+
+    A movement belongs to the month of ``moved_at``, however late it was recorded. Months run from the first
+    to the last one of the feed; in a month without movements an item keeps its state. Movements without
+    ``moved_at`` belong to no month and are left out.
+
+    The movements of a month are one affine map for each item, so the state at every month's end takes one
+    pass over an item's few maps, not over its movements.
+    """
+    month = F.trunc("moved_at", "month")
+    first, last = movements.agg(F.min(month), F.max(month)).first()
+    maps = period_maps(movements.where(F.col("moved_at").isNotNull()), items, month, **kw)
+    by_month = maps.groupBy("item_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("period", F.struct("mp", *MOVED)))).alias("by_month")
+    )
+    fields = ("month", "opening_stock", *MOVED, "closing_stock", "closing_price", "closing_value")
+    rows = "array<struct<month:date," + ",".join(f"{f}:double" for f in fields[1:]) + ">>"
+
+    def one(done: Column, m: Column) -> Column:
+        x = F.try_element_at("by_month", m)
+        price, value = _apply(x["mp"], done["a"], done["v"])
+        moved = [F.coalesce(x[k], F.lit(0.0)) for k in MOVED]
+        s = done["s"] + moved[0] + moved[1] - moved[2] - moved[3]
+        a, v = F.coalesce(price, done["a"]), F.coalesce(value, done["v"])
+        row = F.struct(*[c.alias(f) for c, f in zip((m, done["s"], *moved, s, a, v), fields)])
+        return F.struct(s.alias("s"), a.alias("a"), v.alias("v"), F.concat(done["rows"], F.array(row)).cast(rows).alias("rows"))
+
+    start = F.struct(F.col("s0").alias("s"), F.col("a0").alias("a"), F.col("v0").alias("v"), F.array().cast(rows).alias("rows"))
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    states = opening_state(items).join(by_month, "item_code", "left").select("item_code", F.aggregate(months, start, one)["rows"].alias("rows"))
+    return states.select("item_code", F.inline("rows"))
+
+
 def stock_replay(movements: DataFrame, items: DataFrame, revalue: bool = False, **kw) -> DataFrame:
     """Closing stock, price and value of every item after the whole movement feed."""
     return replay(movements, items, revalue=revalue, **kw)

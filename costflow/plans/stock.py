@@ -23,6 +23,12 @@ def stock_replay_revalued(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_replay(mv, items, revalue=True)
 
 
+def monthly_stock_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stock, movements and value of every item in every month, late bookings in the month they belong to."""
+    mv, items = tables.read_many(spark, root, "stock_movements", "inventory_items")
+    return stock.monthly_report(mv, items)
+
+
 def replayed_inventory_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Category summary after replaying the movement feed."""
     mv, items = tables.read_many(spark, root, "stock_movements", "inventory_items")

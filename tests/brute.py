@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 
@@ -9,6 +10,23 @@ def _z(x):
     return 0.0 if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
 
 
+def monthly(movements, items):
+    """State of each item at each month's end: one replay a month of all that happened until then."""
+    month = lambda m: m["moved_at"].date().replace(day=1)
+    known = {m["movement_id"]: m for m in movements if m["kind"] != "purchase" or m["unit_price"] is not None}
+    first, last = min(map(month, movements)), max(map(month, movements))
+    out, before = {}, replay([], items)
+    while first <= last:
+        ordered = sorted((m for m in known.values() if month(m) <= first), key=lambda m: (month(m), m["seq"], m["movement_id"]))
+        after = replay([{**m, "seq": i} for i, m in enumerate(ordered)], items)
+        for code, (s, a, v, _) in after.items():
+            kinds = [sum(m["quantity"] for m in ordered if month(m) == first and m["item_code"] == code and m["kind"] == k)
+                     for k in ("purchase", "receipt", "issue", "production")]
+            out[code, first] = (before[code][0], *kinds, s, a, v)
+        before, first = after, (first.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
+    return out
+
+
 def replay(movements, items, revalue=False, truncate=False):
     """Apply movements (dicts) in seq order, once per movement_id, to items (dicts)."""
     state = {i["item_code"]: [_z(i.get("current_stock")), _z(i.get("weighted_avg_price")), _z(i.get("total_value")), 0] for i in items}
@@ -33,11 +51,11 @@ def replay(movements, items, revalue=False, truncate=False):
                 continue
             s1 = s + q
             v1 = v + q * p + f
-            a1 = v1 / s1 if s1 > 0 else 0.0
+            a1 = v1 / s1 if round(s1, 6) > 0 else 0.0
         elif k == "receipt":
             s1 = s + q
             if p is not None:
-                a1 = p if s == 0 else ((a * s + q * p) / s1 if s1 != 0 else 0.0)
+                a1 = p if round(s, 6) == 0 else ((a * s + q * p) / s1 if round(s1, 6) != 0 else 0.0)
             else:
                 a1 = a
             v1 = s1 * a

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from brute import monthly as brute_monthly
 from brute import replay as brute_replay
 from costflow.operators import stock
 
@@ -136,3 +137,28 @@ def test_closing_stock_is_opening_plus_signed_quantities(spark, data_dir):
     for r in items.collect():
         want = (r.current_stock or 0.0) + delta.get(r.item_code, 0.0)
         assert math.isclose(got[r.item_code][0], want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("chunk_rows,fanout", [(4096, 4096), (2, 2)])
+def test_monthly_report_matches_sequential_fold(spark, chunk_rows, fanout):
+    # Made-up feed: months run against seq (late bookings), one month is empty, A sells out to a remainder of 1e-17.
+    months = [2, 1, 2, 2, 1, 4, 4, 1, 2, 4, 1, 2, 2, 4]
+    moves = [(*m[:8], dt.datetime(2024, months[m[1] - 1], 1 + m[1]), m[9]) for m in ODD_MOVES]
+    for i, q in enumerate((0.1, 0.2), 50):
+        moves.append((i, i, "D", "receipt", q, 3.0, None, None, dt.datetime(2024, 4, 30), T0))
+    moves.append((60, 60, "D", "issue", 3.3, None, None, None, dt.datetime(2024, 4, 30), T0))
+    moves.append((61, 61, "D", "purchase", 0.0, 1.0, 5.0, None, dt.datetime(2024, 4, 30), T0))
+    items = spark.createDataFrame([*ODD_ITEMS, ("E", "包装", None, 2.0, None)], ITEM_SCHEMA)
+    df = spark.createDataFrame(moves, MV_SCHEMA)
+    got = {(r.item_code, r.month): tuple(r)[2:] for r in stock.monthly_report(df, items, chunk_rows=chunk_rows, fanout=fanout).collect()}
+    want = brute_monthly([r.asDict() for r in df.collect()], [r.asDict() for r in items.collect()])
+    assert len(got) == 20
+    assert_state(got, want)
+
+
+def test_monthly_report_on_test_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    moves = spark.read.parquet(os.path.join(root, "stock_movements.parquet"))
+    items = spark.read.parquet(os.path.join(root, "inventory_items.parquet"))
+    got = {(r.item_code, r.month): tuple(r)[2:] for r in stock.monthly_report(moves, items).collect()}
+    assert_state(got, brute_monthly([r.asDict() for r in moves.collect()], [r.asDict() for r in items.collect()]))
