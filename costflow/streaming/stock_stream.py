@@ -1,165 +1,121 @@
-"""Streaming stock state, ledger appends and low-stock alerts over the movement feed.
-
-The feed arrives as Parquet files in arrival order (``recorded_at``, then ``seq``).
-Redelivered copies share ``movement_id`` and carry the same ``recorded_at``, so
-``dropDuplicatesWithinWatermark`` on a watermark over ``recorded_at`` removes them
-with bounded state. Stock state is kept per item with ``applyInPandasWithState``;
-within a micro-batch an item's rows are applied in arrival order. The state holds
-three doubles and a count per item. Each micro-batch's updates are appended to a
-Parquet folder by ``foreachBatch`` under the batch id, so a restarted query that
-replays a batch overwrites that batch's folder instead of adding rows twice.
+"""Stock, low-stock alerts and the ledger, kept up to date while movements arrive.
+
+A micro-batch is applied with the same distributed operators as a whole feed: new movements are put in order
+of arrival, running sums give the stock before each of them, and the stock, price and value that the batch
+leaves are the state that the next one starts from. State and output of a batch are published together under
+its number (see :mod:`costflow.versions`). A restarted job that gets a published batch again skips it, so
+stopping at any point neither repeats nor loses a movement.
+
+Copies of a movement are recognised by the ids applied so far, however late they arrive.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from costflow import versions
 from costflow.operators import stock
+from costflow.operators.ordering import global_rank, sum_before
 
 MOVEMENT_SCHEMA = (
     "movement_id long, seq long, item_code string, kind string, quantity double, unit_price double, "
     "other_fees double, reference string, moved_at timestamp_ntz, recorded_at timestamp_ntz"
 )
-STATE_SCHEMA = "s double, a double, v double, n long"
-OUT_SCHEMA = "item_code string, current_stock double, weighted_avg_price double, total_value double, movements long, seq long"
+ARRIVAL = ("recorded_at", "seq", "movement_id")
+
+#: Makes a batch's tables from its new movements and the tables of the batch before (None for the first).
+Step = Callable[[DataFrame, Callable[[str], DataFrame | None]], dict[str, DataFrame]]
+
+
+def slices(movements: DataFrame, n: int) -> Iterator[DataFrame]:
+    """The feed in ``n`` parts as they arrive one after another, about equally large; rows without a time come first."""
+    timed = movements.withColumn("_t", F.coalesce(F.unix_micros(F.col("recorded_at").cast("timestamp")), F.lit(0)))
+    cuts = sorted(set(timed.approxQuantile("_t", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
+    for lo, hi in zip([float("-inf"), *cuts], [*cuts, float("inf")]):
+        yield timed.where((F.col("_t") > lo) & (F.col("_t") <= hi)).drop("_t")
+
+
+def _unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The batch's movements that no earlier batch has applied, each once."""
+    new = batch.where(F.col("movement_id").isNotNull()).dropDuplicates(["movement_id"])
+    if seen is None:
+        return new
+    # Ids grow with time, so the range leaves most of the stored ones unread.
+    lo, hi = batch.agg(F.min("movement_id"), F.max("movement_id")).first()
+    return new.join(seen.where(F.col("movement_id").between(lo, hi)), "movement_id", "left_anti") if lo is not None else new
+
+
+def run(spark: SparkSession, feed: str, folder: str, checkpoint: str, step: Step, files_per_trigger: int | None = None) -> None:
+    """Apply everything that has arrived in ``feed`` since the last run, and stop.
+
+    ``folder`` gets one published version for each micro-batch. By default a run is one micro-batch. With a
+    limit of files there are several, and files have to be complete and in order of arrival.
+    """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        last = versions.newest(spark, folder)
+        if last is not None and last >= number:
+            return
+        new = _unseen(batch, versions.read_all(spark, folder, "applied")).checkpoint()
+        results = step(new, lambda name: None if last is None else versions.read(spark, folder, name, last))
+        versions.publish({"applied": new.select("movement_id").sortWithinPartitions("movement_id"), **results}, folder, number)
+
+    source = spark.readStream.schema(MOVEMENT_SCHEMA)
+    if files_per_trigger:
+        source = source.option("maxFilesPerTrigger", files_per_trigger)
+    query = source.parquet(feed).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
+def keep_state(items: DataFrame) -> Step:
+    """Stock, moving-average price, value and number of applied movements of each item, as table ``state``."""
+
+    def step(new: DataFrame, before) -> dict[str, DataFrame]:
+        known = before("state")
+        if known is None:
+            known = items.select("item_code", "current_stock", "weighted_avg_price", "total_value", F.lit(0).cast("long").alias("movements"))
+        arrived = global_rank(new.drop("_place"), [F.col(c) for c in ARRIVAL], "_place").withColumn("seq", F.col("_place"))
+        after = stock.replay(arrived, known)
+        earlier = known.select("item_code", F.col("movements").alias("_earlier"))
+        return {"state": after.join(earlier, "item_code").withColumn("movements", F.col("movements") + F.col("_earlier")).drop("_earlier")}
+
+    return step
 
 
-def write_feed(movements: DataFrame, folder: str, files: int = 8) -> str:
-    """Write the feed as Parquet files in arrival order, one slice of ``seq`` per append.
+def watch_low_stock(items: DataFrame) -> Step:
+    """Each movement that takes an item below its threshold, as ``alerts``, and the stock so far, as ``stock``.
 
-    A file source reads files in order of modification time, so the slices (cut at
-    approximate quantiles of ``recorded_at``) are written one after another.
+    A movement gives an alert if the stock was at or above the threshold before it and is below after it, both
+    rounded to 6 decimals. So an item that starts low gives none until it has recovered.
     """
-    ordered = movements.select("*", F.unix_micros(F.col("recorded_at").cast("timestamp")).alias("_t"))
-    cuts = sorted(set(ordered.approxQuantile("_t", [i / files for i in range(1, files)], 0.001)))
-    bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        part = ordered
-        if lo is not None:
-            part = part.where(F.col("_t") > lo)
-        if hi is not None:
-            part = part.where(F.col("_t") <= hi)
-        part.drop("_t").coalesce(1).sortWithinPartitions("recorded_at", "seq").write.mode("append").parquet(folder)
-    return folder
-
-
-def _once(feed: DataFrame, watermark: str) -> DataFrame:
-    """Each movement once: copies share ``movement_id`` and arrival time."""
-    timed = feed.withColumn("_arrived", F.col("recorded_at").cast("timestamp"))
-    return timed.withWatermark("_arrived", watermark).dropDuplicatesWithinWatermark(["movement_id"]).drop("_arrived")
-
-
-def _apply(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
-    if state.exists:
-        s, a, v, n = state.get
-    else:
-        s = a = v = None
-        n = 0
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["recorded_at", "seq"], kind="stable")
-    last_seq = None
-    for r in rows.itertuples(index=False):
-        if s is None:
-            s, a, v = float(r.s0), float(r.a0), float(r.v0)
-        q = float(r.quantity)
-        p = None if pd.isna(r.unit_price) else float(r.unit_price)
-        f = 0.0 if pd.isna(r.other_fees) else float(r.other_fees)
-        k = r.kind
-        if k == stock.PURCHASE:
-            if p is None:
-                continue
-            s1 = s + q
-            v = v + q * p + f
-            a = v / s1 if s1 > 0 else 0.0
-        elif k == stock.RECEIPT:
-            s1 = s + q
-            old_a = a
-            if p is not None:
-                a = p if s == 0 else ((a * s + q * p) / s1 if s1 != 0 else 0.0)
-            v = s1 * old_a
-        elif k == stock.ISSUE:
-            s1 = s - q
-            v = s1 * a
-        elif k == stock.PRODUCTION:
-            s1 = s - q
-        else:
-            continue
-        s = s1
-        n += 1
-        last_seq = int(r.seq)
-    if s is None:
-        return
-    state.update((s, a, v, n))
-    yield pd.DataFrame([{"item_code": key[0], "current_stock": s, "weighted_avg_price": a, "total_value": v, "movements": n, "seq": last_seq}])
-
-
-def stock_updates(feed: DataFrame, items: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Streaming updates of ``(stock, average price, value, movements)`` per known item."""
-    opening = stock.opening_state(items)
-    deduped = _once(feed, watermark)
-    joined = deduped.join(opening, "item_code")
-    return joined.groupBy("item_code").applyInPandasWithState(
-        _apply, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def _batch_writer(folder: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
-
-    return write
-
-
-def run_stock_state_stream(spark: SparkSession, feed_dir: str, items: DataFrame, out_dir: str, checkpoint: str,
-                           files_per_trigger: int = 1) -> str:
-    """Run the stock state stream over everything in ``feed_dir`` and stop."""
-    # There is always something to read, so a failed read never passes for "no updates".
-    spark.createDataFrame([], OUT_SCHEMA).write.mode("ignore").parquet(os.path.join(out_dir, "batch=-1"))
-    feed = spark.readStream.schema(MOVEMENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir)
-    q = (
-        stock_updates(feed, items)
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return out_dir
-
-
-def final_state(spark: SparkSession, out_dir: str, items: DataFrame) -> DataFrame:
-    """Latest streamed state per item, and the opening state for items never updated."""
-    opening = stock.opening_state(items)
-    ups = spark.read.schema(OUT_SCHEMA + ", batch int").parquet(out_dir)
-    latest = ups.groupBy("item_code").agg(F.max_by(F.struct("current_stock", "weighted_avg_price", "total_value", "movements"), F.struct("batch", "movements")).alias("u"))
-    return opening.join(latest, "item_code", "left").select(
-        "item_code",
-        F.coalesce("u.current_stock", "s0").alias("current_stock"),
-        F.coalesce("u.weighted_avg_price", "a0").alias("weighted_avg_price"),
-        F.coalesce("u.total_value", "v0").alias("total_value"),
-        F.coalesce("u.movements", F.lit(0)).cast("long").alias("movements"),
-    )
-
-
-def low_stock_alerts(state: DataFrame, items: DataFrame) -> DataFrame:
-    """Items whose (streamed) stock is below ``coalesce(low_stock_threshold, 100)``."""
-    meta = items.select("item_code", "item_name", F.coalesce("low_stock_threshold", F.lit(100)).cast("int").alias("low_stock_threshold"))
-    return state.join(meta, "item_code").where(F.col("current_stock") < F.col("low_stock_threshold")).select(
-        "item_code", "item_name", "current_stock", "low_stock_threshold"
-    )
-
-
-def run_ledger_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, files_per_trigger: int = 1,
-                      watermark: str = "1 day") -> str:
-    """Append one ledger row per receipt or issue arriving on the feed (purchases write none)."""
-    feed = spark.readStream.schema(MOVEMENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir)
-    rows = stock.stock_ledger_rows(_once(feed, watermark)).drop("seq")
-    q = rows.writeStream.foreachBatch(_batch_writer(out_dir)).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return out_dir
+    threshold = F.coalesce("low_stock_threshold", F.lit(100)).cast("int").alias("threshold")
+
+    def step(new: DataFrame, before) -> dict[str, DataFrame]:
+        known = before("stock")
+        if known is None:
+            known = items.select("item_code", threshold, F.coalesce("current_stock", F.lit(0.0)).alias("stock"))
+        moved = stock.applicable(new).join(known.select("item_code"), "item_code", "left_semi").select(
+            "item_code", *ARRIVAL, stock.signed_quantity(F.col("kind"), F.col("quantity")).alias("change")
+        )
+        running = sum_before(moved, "item_code", [F.col(c) for c in ARRIVAL], "change", "sum").join(known, "item_code")
+        alerts = running.select(
+            "movement_id", "item_code",
+            F.round(F.col("stock") + F.col("sum"), 6).alias("stock_before"),
+            F.round(F.col("stock") + F.col("sum") + F.col("change"), 6).alias("stock_after"),
+            "threshold", "recorded_at",
+        ).where((F.col("stock_before") >= F.col("threshold")) & (F.col("stock_after") < F.col("threshold")))
+        total = moved.groupBy("item_code").agg(F.sum("change").alias("change"))
+        after = known.join(total, "item_code", "left").select(
+            "item_code", "threshold", (F.col("stock") + F.coalesce("change", F.lit(0.0))).alias("stock")
+        )
+        return {"stock": after, "alerts": alerts}
+
+    return step
+
+
+def write_ledger(new: DataFrame, before) -> dict[str, DataFrame]:
+    """One ledger row for each receipt, sales issue or production issue, as ``ledger``; purchases write none."""
+    return {"ledger": stock.stock_ledger_rows(new).drop("seq")}
