@@ -26,9 +26,13 @@ def _changes(changes: DataFrame, target: str, actions=None) -> DataFrame:
     return c.withColumn("key", utrim("target_key"))
 
 
-def _whole(c) -> F.Column:
-    """The key as a long when it is a whole number, else NULL."""
-    return F.when(F.col(c).rlike(r"^[0-9]+$"), F.col(c).try_cast("long"))
+def whole_number(c: F.Column) -> F.Column:
+    """Text as a long when it is a whole number, else NULL."""
+    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
+
+
+def _whole(c: str) -> F.Column:
+    return whole_number(F.col(c))
 
 
 def _first_per_key(df: DataFrame, key: str) -> DataFrame:

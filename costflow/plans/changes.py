@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costflow import tables
 from costflow.functions import domain
-from costflow.operators import changes
+from costflow.operators import changes, lifetimes
 from costflow.operators.ordering import with_ids
 from costflow.plans.sqlbits import trim_sql
 
@@ -89,6 +89,23 @@ def delete_items(spark: SparkSession, root: str, folder: str | None = None) -> D
     return _items(spark, root, "delete", folder)
 
 
+def items_after_changes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The item table after all edits of items and BOM lines, applied together; both tables are written."""
+    return _both(spark, root, folder)["inventory_items"].select(
+        "item_code", "id", "item_name", "item_category", "unit", "current_stock", "low_stock_threshold", "warning_stock_threshold"
+    )
+
+
+def bom_after_changes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The bill of materials after all edits of items and BOM lines, applied together; both tables are written."""
+    return _both(spark, root, folder)["bom_items"].select("id", "product_code", "material_code", "required_quantity", "unit", "notes")
+
+
+def _both(spark: SparkSession, root: str, folder: str | None) -> dict[str, DataFrame]:
+    items, lines = lifetimes.after_changes(*tables.read_many(spark, root, "inventory_items", "bom_items", "admin_changes"))
+    return tables.write_results({"inventory_items": items, "bom_items": lines}, "edits", folder)
+
+
 _ITEM_CHANGES = f"""c AS (SELECT *, {trim_sql('target_key')} AS k FROM admin_changes WHERE target = 'items'),
 r AS (SELECT c.*, coalesce(bc.item_code, bi.item_code) AS item FROM c
   LEFT JOIN inventory_items bc ON c.key_type = 'code' AND c.k = bc.item_code
