@@ -122,12 +122,14 @@ def bom_changes(bom: DataFrame, items: DataFrame, changes: DataFrame, as_of=None
     # registration of unknown codes by applied adds, first use wins
     known = items.select("item_code")
     reg_p = adds.where("_ok").groupBy(F.col("key").alias("item_code")).agg(F.min("seq").alias("_s"))
-    reg_p = reg_p.join(known, "item_code", "left_anti").withColumn("item_category", F.lit(domain.PRODUCT))
-    reg_m = adds.where("_ok").groupBy(F.col("mat").alias("item_code")).agg(F.min("seq").alias("_s"))
+    reg_p = reg_p.join(known, "item_code", "left_anti").withColumns({"item_category": F.lit(domain.PRODUCT), "unit": F.lit(domain.DEFAULT_UNIT)})
+    reg_m = adds.where("_ok").groupBy(F.col("mat").alias("item_code")).agg(
+        F.min("seq").alias("_s"), F.coalesce(F.min_by("new_unit", "seq"), F.lit(domain.DEFAULT_UNIT)).alias("unit")
+    )
     reg_m = reg_m.join(known, "item_code", "left_anti").withColumn("item_category", material_category("item_code"))
-    both = reg_p.select("item_code", "_s", "item_category").unionByName(reg_m.select("item_code", "_s", "item_category"))
-    first_reg = both.groupBy("item_code").agg(F.min_by(F.struct("_s", "item_category"), F.col("_s")).alias("r"))
-    registered = first_reg.select("item_code", F.col("r._s").alias("reg_seq"), F.col("r.item_category").alias("item_category"))
+    both = reg_p.unionByName(reg_m)
+    first_reg = both.groupBy("item_code").agg(F.min_by(F.struct("_s", "item_category", "unit"), F.struct("_s", F.col("item_category") != domain.PRODUCT)).alias("r"))
+    registered = first_reg.select("item_code", F.col("r._s").alias("reg_seq"), F.col("r.item_category").alias("item_category"), "r.unit")
     reg_flags = registered.select("item_code", "reg_seq")
     add_out = (
         adds.join(reg_flags.select(F.col("item_code").alias("key"), F.col("reg_seq").alias("_ps")), "key", "left")
@@ -143,7 +145,7 @@ def bom_changes(bom: DataFrame, items: DataFrame, changes: DataFrame, as_of=None
         "item_code",
         F.col("item_code").alias("item_name"),
         "item_category",
-        F.lit(domain.DEFAULT_UNIT).alias("unit"),
+        "unit",
         F.lit(0.0).alias("current_stock"),
         F.lit(0.0).alias("weighted_avg_price"),
         F.lit(0.0).alias("total_value"),

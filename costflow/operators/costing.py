@@ -179,6 +179,7 @@ def current_cost_records(quotes: DataFrame) -> DataFrame:
         "product_code",
         *[F.col(f"q.{c}").alias(c) for c in (*COST_COLUMNS, "total_cost", "quantity", "unit_cost")],
         F.col("q.requested_at").alias("calculation_date"),
+        F.col("q.request_id").alias("request_id"),
     )
 
 

@@ -216,8 +216,9 @@ def sales_batch_gate(rows: DataFrame, orders: DataFrame) -> DataFrame:
 def first_accepted_in_order(occ: DataFrame) -> DataFrame:
     """Accept files in order, skipping any that shares an id with an earlier accepted file.
 
-    ``occ`` has ``batch_id, first_seq, order_id`` for every candidate file (one row per
-    distinct id of the file; a file without ids still needs one row with a NULL id).
+    ``occ`` has ``batch_id, first_seq, order_id, blocks`` for every candidate file (one row per
+    distinct id of the file; a file without ids still needs one row with a NULL id). Every id of
+    a file is compared, but once the file is accepted only those with ``blocks`` stop later files.
     Returns ``batch_id, accepted``. Each round decides every file whose earlier
     conflicting files are all decided; rounds stop when none is left, so the number
     of rounds is the longest chain of conflicting files, not the number of files.
@@ -225,13 +226,13 @@ def first_accepted_in_order(occ: DataFrame) -> DataFrame:
     """
     spark = occ.sparkSession
     checkpoint_root(spark)
-    occ = occ.select("batch_id", "first_seq", "order_id").checkpoint(eager=True)
+    occ = occ.select("batch_id", "first_seq", "order_id", "blocks").checkpoint(eager=True)
     status = occ.select("batch_id").distinct().withColumn("state", F.lit(0)).checkpoint(eager=True)  # 0 open, 1 accepted, 2 rejected
     w = Window.partitionBy("order_id").orderBy("first_seq").rowsBetween(Window.unboundedPreceding, -1)
     while True:
         o = occ.join(status, "batch_id")
-        o = o.withColumn("acc_before", F.coalesce(F.max(F.when(F.col("state") == 1, 1).otherwise(0)).over(w), F.lit(0)))
-        o = o.withColumn("open_before", F.coalesce(F.max(F.when(F.col("state") == 0, 1).otherwise(0)).over(w), F.lit(0)))
+        o = o.withColumn("acc_before", F.coalesce(F.max(F.when((F.col("state") == 1) & F.col("blocks"), 1).otherwise(0)).over(w), F.lit(0)))
+        o = o.withColumn("open_before", F.coalesce(F.max(F.when((F.col("state") == 0) & F.col("blocks"), 1).otherwise(0)).over(w), F.lit(0)))
         o = o.withColumn("acc_before", F.when(F.col("order_id").isNull(), 0).otherwise(F.col("acc_before")))
         o = o.withColumn("open_before", F.when(F.col("order_id").isNull(), 0).otherwise(F.col("open_before")))
         per = o.groupBy("batch_id").agg(F.max("state").alias("state"), F.max("acc_before").alias("a"), F.max("open_before").alias("u"))
@@ -246,7 +247,7 @@ def gate_sales_files(parsed: DataFrame, orders: DataFrame) -> DataFrame:
     """File outcome of a sales import (files in order of their smallest seq).
 
     Rejected as ``duplicate_in_batch`` when two rows share an id, else
-    ``already_stored`` when an id is stored or in an earlier accepted file, else
+    ``already_stored`` when an id is stored or on a valid row of an earlier accepted file, else
     ``no_valid_rows``; otherwise accepted.
     """
     files = parsed.groupBy("batch_id").agg(
@@ -254,17 +255,19 @@ def gate_sales_files(parsed: DataFrame, orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_total"),
         F.count_if(F.col("reason").isNull()).alias("n_valid"),
     )
-    ids = parsed.where(F.col("order_id").isNotNull()).groupBy("batch_id", "order_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = parsed.where(F.col("order_id").isNotNull()).groupBy("batch_id", "order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(F.col("reason").isNull()).alias("blocks")
+    )
     stored = orders.select("order_id").distinct().withColumn("_stored", F.lit(True))
     ids = ids.join(stored, "order_id", "left")
     per = ids.groupBy("batch_id").agg(F.max(F.col("n") > 1).alias("dup"), F.max(F.col("_stored").isNotNull()).alias("stored"))
     files = files.join(per, "batch_id", "left").fillna(False, ["dup", "stored"])
     cand = files.where(~F.col("dup") & ~F.col("stored"))
     blockers = cand.where(F.col("n_valid") > 0)
-    occ = blockers.select("batch_id", "first_seq").join(ids.select("batch_id", "order_id"), "batch_id", "left")
+    occ = blockers.select("batch_id", "first_seq").join(ids.select("batch_id", "order_id", "blocks"), "batch_id", "left")
     accepted = first_accepted_in_order(occ)
     # a candidate without valid rows is still rejected as already_stored when an earlier accepted file shares an id
-    acc_ids = ids.join(accepted.where("accepted"), "batch_id").join(files.select("batch_id", "first_seq"), "batch_id").select(
+    acc_ids = ids.where("blocks").join(accepted.where("accepted"), "batch_id").join(files.select("batch_id", "first_seq"), "batch_id").select(
         "order_id", F.col("first_seq").alias("acc_seq")
     )
     late = (
@@ -297,11 +300,16 @@ def gate_sales_files(parsed: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def accepted_sales_orders(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """Order rows of accepted files: ``amount = quantity * price`` and product details text."""
-    ok = parsed.where(F.col("reason").isNull()).join(files.where(F.col("status") == "accepted").select("batch_id"), "batch_id", "left_semi")
+    """Order rows of accepted files: ``amount = quantity * price`` and product details text.
+
+    ``file_seq`` is the place of the order's file; files are imported one after another.
+    """
+    accepted = files.where(F.col("status") == "accepted").select("batch_id", F.col("first_seq").alias("file_seq"))
+    ok = parsed.where(F.col("reason").isNull()).join(accepted, "batch_id")
     name = F.coalesce("product_name", "product_code")
     return ok.select(
         "seq",
+        "file_seq",
         "batch_id",
         "order_id",
         "customer_name",
@@ -333,6 +341,41 @@ def register_sold_products(new_orders: DataFrame, items: DataFrame) -> DataFrame
     )
 
 
+def file_consumption(new_orders: DataFrame, bom: DataFrame) -> DataFrame:
+    """Materials that each accepted file consumes: one row per file and BOM line of a product sold in it."""
+    sold = new_orders.groupBy("batch_id", "file_seq", "product_code").agg(F.sum("quantity").alias("sold"))
+    lines = bom.select(F.col("id").alias("bom_id"), "product_code", "material_code", "required_quantity")
+    return sold.join(lines, "product_code").select(
+        "batch_id", "file_seq", "bom_id", "product_code", "material_code", (-F.col("required_quantity") * F.col("sold")).alias("quantity")
+    )
+
+
+def items_after_sales(new_orders: DataFrame, consumption: DataFrame, items: DataFrame, registered: DataFrame) -> DataFrame:
+    """Items after all files: each issues its orders and then consumes materials.
+
+    An issue sets an item's value to the stock left at that moment times its average price; consumption lowers
+    the stock only. So the value follows from the item's last issue, before which only the files ahead of it
+    have consumed. A newly sold product is an item from its first file on; what earlier files consumed of its
+    code is not deducted. Items that are neither sold nor consumed stay as they are.
+    """
+    issued = new_orders.groupBy(F.col("product_code").alias("item_code")).agg(
+        F.sum("quantity").alias("_issued"), F.min("file_seq").alias("_first"), F.max("file_seq").alias("_last")
+    )
+    start = registered.select("item_code").join(issued, "item_code").select("item_code", F.col("_first").alias("_since"))
+    used = consumption.groupBy(F.col("material_code").alias("item_code"), "file_seq").agg(F.sum("quantity").alias("_q"))
+    used = used.join(issued.select("item_code", "_last"), "item_code", "left").join(start, "item_code", "left")
+    used = used.where(F.col("_since").isNull() | (F.col("file_seq") >= F.col("_since"))).groupBy("item_code").agg(
+        F.sum("_q").alias("_used"), F.sum(F.when(F.col("file_seq") < F.col("_last"), F.col("_q"))).alias("_used_before")
+    )
+    everything = items.unionByName(registered, allowMissingColumns=True)
+    zero = lambda c: F.coalesce(c, F.lit(0.0))
+    left = zero("current_stock") - zero("_issued")
+    return everything.join(issued, "item_code", "left").join(used, "item_code", "left").withColumns({
+        "current_stock": F.when(F.col("_issued").isNotNull() | F.col("_used").isNotNull(), left + zero("_used")).otherwise(F.col("current_stock")),
+        "total_value": F.when(F.col("_issued").isNotNull(), (left + zero("_used_before")) * zero("weighted_avg_price")).otherwise(F.col("total_value")),
+    }).select(*everything.columns)
+
+
 # --- purchase rows -----------------------------------------------------------------------
 
 PURCHASE_CELLS = ("purchase_id", "item_code", "item_name", "supplier_name", "purchase_date", "quantity", "unit_price",
@@ -385,58 +428,41 @@ def purchase_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def upsert_purchased_items(parsed: DataFrame, items: DataFrame) -> DataFrame:
-    """Items after a purchase import: the last valid row sets name, category and unit.
+def items_after_purchases(parsed: DataFrame, records: DataFrame, items: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Items after a purchase import.
+
+    The last valid row that names an item sets its name, category and unit. Missing category or unit cells fall
+    back to the defaults and overwrite stored values, as the upload format defines. New items take their
+    thresholds from the category of their first row.
 
-    A new item takes its thresholds from the category of its first row. Missing
-    category or unit cells fall back to the defaults and then overwrite stored
-    values, as the upload format defines (a file without those columns resets them).
+    Stock and value grow by the purchase ``records``; average price is ``value / stock`` if the stock, rounded to
+    6 decimals, is above 0, else 0. ``stored`` holds records already applied: where one is sent again, its old
+    quantity and value are taken back from the item that it named then. All other items stay as they are.
     """
     ok = parsed.where(F.col("reason").isNull()).withColumn("unit", F.coalesce("unit", F.lit(domain.DEFAULT_UNIT))).withColumn(
         "item_category", F.coalesce("item_category", F.lit(domain.RAW_MATERIAL))
     )
-    agg = ok.groupBy("item_code").agg(
-        F.max_by(F.struct("item_name", "item_category", "unit"), F.col("seq")).alias("last"),
-        F.min_by(F.col("item_category"), F.col("seq")).alias("first_category"),
-    )
-    low = F.when(F.col("first_category") == domain.PRODUCT, domain.PRODUCT_THRESHOLDS[0]).otherwise(domain.DEFAULT_THRESHOLDS[0])
-    warn = F.when(F.col("first_category") == domain.PRODUCT, domain.PRODUCT_THRESHOLDS[1]).otherwise(domain.DEFAULT_THRESHOLDS[1])
-    j = items.join(agg, "item_code", "full")
-    return j.select(
-        "id",
-        "item_code",
-        F.coalesce("last.item_name", "item_name").alias("item_name"),
-        F.coalesce("last.item_category", "item_category").alias("item_category"),
-        F.coalesce("last.unit", "unit").alias("unit"),
-        F.coalesce("current_stock", F.lit(0.0)).alias("current_stock"),
-        F.coalesce("weighted_avg_price", F.lit(0.0)).alias("weighted_avg_price"),
-        F.coalesce("total_value", F.lit(0.0)).alias("total_value"),
-        F.when(F.col("id").isNull(), low).otherwise(F.col("low_stock_threshold")).alias("low_stock_threshold"),
-        F.when(F.col("id").isNull(), warn).otherwise(F.col("warning_stock_threshold")).alias("warning_stock_threshold"),
+    named = ok.groupBy("item_code").agg(
+        F.max_by(F.struct("item_name", "item_category", "unit"), F.col("seq")).alias("_last"),
+        F.min_by(F.col("item_category"), F.col("seq")).alias("_first_category"),
     )
-
-
-def revalue_after_purchases(records: DataFrame, items: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Stock and value after new purchase records, counting a re-sent purchase only by its change.
-
-    ``stored`` holds purchase records already applied. Where one is sent again, the old
-    quantity and value are taken back from the item it named then. Average price is
-    ``value / stock`` when stock is positive, else 0. Items without a purchase stay as they are.
-    """
     delta = records.select("item_code", F.col("quantity").alias("dq"), F.col("total_amount").alias("dv"))
     if stored is not None:
         again = stored.join(records.select("purchase_id"), "purchase_id", "left_semi")
         delta = delta.union(again.select("item_code", -F.col("quantity"), -F.col("total_amount")))
-    per = delta.groupBy("item_code").agg(F.sum("dq").alias("_q"), F.sum("dv").alias("_v"))
-    j = items.join(per, "item_code", "left")
-    bought = F.col("_q").isNotNull()
-    s = F.coalesce("current_stock", F.lit(0.0)) + F.col("_q")
-    v = F.coalesce("total_value", F.lit(0.0)) + F.col("_v")
-    return j.withColumns({
-        "current_stock": F.when(bought, s).otherwise(F.col("current_stock")),
-        "total_value": F.when(bought, v).otherwise(F.col("total_value")),
-        "weighted_avg_price": F.when(~bought, F.col("weighted_avg_price")).when(s > 0, v / s).otherwise(F.lit(0.0)),
-    }).select(*items.columns)
+    moved = delta.groupBy("item_code").agg(F.sum("dq").alias("_q"), F.sum("dv").alias("_v"))
+    touched = named.join(moved, "item_code", "full").withColumn("_touched", F.lit(True))
+    known = items.withColumn("_known", F.lit(True))
+    s, v = (F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)) for a, b in (("current_stock", "_q"), ("total_value", "_v")))
+    pairs = zip(("low_stock_threshold", "warning_stock_threshold"), domain.PRODUCT_THRESHOLDS, domain.DEFAULT_THRESHOLDS)
+    values = {c: F.coalesce(f"_last.{c}", c) for c in ("item_name", "item_category", "unit")} | {
+        "current_stock": F.when(F.col("_touched"), s).otherwise(F.col("current_stock")),
+        "total_value": F.when(F.col("_touched"), v).otherwise(F.col("total_value")),
+        "weighted_avg_price": F.when(F.col("_touched"), F.when(F.round(s, 6) > 0, v / s).otherwise(F.lit(0.0))).otherwise(F.col("weighted_avg_price")),
+    } | {
+        c: F.when(F.col("_known"), F.col(c)).when(F.col("_first_category") == domain.PRODUCT, product).otherwise(other) for c, product, other in pairs
+    }
+    return known.join(touched, "item_code", "full").withColumns({c: x for c, x in values.items() if c in items.columns}).select(*items.columns)
 
 
 # --- BOM rows ------------------------------------------------------------------------------
@@ -496,22 +522,23 @@ def register_bom_items(parsed: DataFrame, items: DataFrame) -> DataFrame:
     """New items named by BOM rows: products first, then materials, each from its first row.
 
     Names default to the code. A code seen in both roles becomes a product.
-    Materials take the row's category (or raw material) and thresholds 100 / 200.
+    Materials take the row's category (or raw material) and unit, and thresholds 100 / 200.
     """
     ok = parsed.where(F.col("reason").isNull())
     known = items.select("item_code")
     prods = ok.groupBy(F.col("product_code").alias("item_code")).agg(F.min_by(F.coalesce("product_name", "product_code"), F.col("seq")).alias("item_name"))
     prods = prods.join(known, "item_code", "left_anti")
     mats = ok.groupBy(F.col("material_code").alias("item_code")).agg(
-        F.min_by(F.struct(F.coalesce("material_name", "material_code").alias("n"), F.coalesce("item_category", F.lit(domain.RAW_MATERIAL)).alias("c")), F.col("seq")).alias("f")
+        F.min_by(F.struct(F.coalesce("material_name", "material_code").alias("n"), F.coalesce("item_category", F.lit(domain.RAW_MATERIAL)).alias("c"),
+                          F.coalesce("unit", F.lit(domain.DEFAULT_UNIT)).alias("u")), F.col("seq")).alias("f")
     )
     mats = mats.join(known, "item_code", "left_anti").join(prods.select("item_code"), "item_code", "left_anti")
     p_low, p_warn = domain.PRODUCT_THRESHOLDS
     m_low, m_warn = domain.DEFAULT_THRESHOLDS
-    new_p = prods.select("item_code", "item_name", F.lit(domain.PRODUCT).alias("item_category"), F.lit(p_low).alias("low_stock_threshold"), F.lit(p_warn).alias("warning_stock_threshold"))
-    new_m = mats.select("item_code", F.col("f.n").alias("item_name"), F.col("f.c").alias("item_category"), F.lit(m_low).alias("low_stock_threshold"), F.lit(m_warn).alias("warning_stock_threshold"))
+    new_p = prods.select("item_code", "item_name", F.lit(domain.PRODUCT).alias("item_category"), F.lit(domain.DEFAULT_UNIT).alias("unit"), F.lit(p_low).alias("low_stock_threshold"), F.lit(p_warn).alias("warning_stock_threshold"))
+    new_m = mats.select("item_code", F.col("f.n").alias("item_name"), F.col("f.c").alias("item_category"), F.col("f.u").alias("unit"), F.lit(m_low).alias("low_stock_threshold"), F.lit(m_warn).alias("warning_stock_threshold"))
     return new_p.unionByName(new_m).select(
-        "item_code", "item_name", "item_category", F.lit(domain.DEFAULT_UNIT).alias("unit"),
+        "item_code", "item_name", "item_category", "unit",
         F.lit(0.0).alias("current_stock"), F.lit(0.0).alias("weighted_avg_price"), F.lit(0.0).alias("total_value"),
         "low_stock_threshold", "warning_stock_threshold",
     )
@@ -547,7 +574,7 @@ def append_minimal_orders(rows: DataFrame, orders: DataFrame, as_of) -> tuple[Da
     per = ids.groupBy("batch_id").agg(F.max(F.col("n") > 1).alias("dup"), F.max(F.col("_stored").isNotNull()).alias("stored"))
     files = files.join(per, "batch_id", "left").fillna(False, ["dup", "stored"])
     cand = files.where(~F.col("dup") & ~F.col("stored"))
-    occ = cand.select("batch_id", "first_seq").join(ids.select("batch_id", "order_id"), "batch_id", "left")
+    occ = cand.select("batch_id", "first_seq").join(ids.select("batch_id", "order_id", F.lit(True).alias("blocks")), "batch_id", "left")
     accepted = first_accepted_in_order(occ).where("accepted")
     appended = rows.join(accepted, "batch_id", "left_semi").where(F.col("order_id").isNotNull() & F.col("amount").isNotNull())
     appended = appended.select(

@@ -5,10 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from costflow import tables
+from compare import duck
+from costflow import tables, versions
 from costflow.operators import ingest
 from costflow.operators.costing import order_costs
 from costflow.plans import imports
+from costflow.plans.sqlbits import cell_sql, decimal_sql
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +43,115 @@ def test_purchases_change_only_bought_items(spark, root, tmp_path):
 
 
 def test_a_purchase_sent_again_for_another_item(spark):
-    items = spark.createDataFrame([("A", 10.0, 50.0, 5.0), ("B", 0.0, 0.0, 0.0), ("C", 1.0, 9.0, 7.0)], "item_code string, current_stock double, total_value double, weighted_avg_price double")
+    items = spark.createDataFrame([("A", 10.0, 50.0, 5.0), ("B", 0.0, 0.0, 0.0), ("C", None, 9.0, 7.0)], "item_code string, current_stock double, total_value double, weighted_avg_price double")
     schema = "purchase_id string, item_code string, quantity double, total_amount double"
-    after = by_code(ingest.revalue_after_purchases(spark.createDataFrame([("p", "B", 3.0, 12.0)], schema), items, spark.createDataFrame([("p", "A", 4.0, 20.0)], schema)))
-    assert [tuple(after[c])[1:] for c in "ABC"] == [(6.0, 30.0, 5.0), (3.0, 12.0, 4.0), (1.0, 9.0, 7.0)]
+    no_rows = spark.createDataFrame([], "seq long, item_code string, item_name string, item_category string, unit string, reason string")
+    records, stored = spark.createDataFrame([("p", "B", 3.0, 12.0)], schema), spark.createDataFrame([("p", "A", 4.0, 20.0)], schema)
+    after = by_code(ingest.items_after_purchases(no_rows, records, items, stored))
+    assert [tuple(after[c])[1:] for c in "ABC"] == [(6.0, 30.0, 5.0), (3.0, 12.0, 4.0), (None, 9.0, 7.0)]
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_item_table_after_purchases(spark, data_dir, size):
+    root = os.path.join(data_dir, size)
+    got = {r.item_code: tuple(r)[2:] for r in imports.purchase_import_items(spark, root).collect()}
+    con = duck(root)
+    records = con.execute(f"SELECT item_code, quantity, total_amount FROM ({imports.PURCHASE_IMPORT_SQL})").fetchall()
+    con.execute("CREATE VIEW valid AS " + imports.PURCHASE_IMPORT_SQL.replace("WHERE rn = 1", "").split("SELECT purchase_id, item_code, supplier_name, d AS")[0] + "SELECT * FROM pl")
+    rows = con.execute(f"SELECT v.seq, v.item_code, v.item_name, {cell_sql('r.item_category')}, {cell_sql('r.unit')} FROM valid v JOIN pr_rows r ON v.seq = r.seq ORDER BY v.seq".replace(
+        "pr_rows", "(SELECT DISTINCT ON (seq) * FROM purchase_upload_rows)")).fetchall()
+    fields = ("item_name", "item_category", "unit", "current_stock", "weighted_avg_price", "total_value", "low_stock_threshold", "warning_stock_threshold")
+    want = {r.item_code: [r[f] for f in fields] for r in tables.read(spark, root, "inventory_items").collect()}
+    touched = set()
+    for _, code, name, category, unit in rows:
+        touched.add(code)
+        want.setdefault(code, [None, None, None, 0.0, 0.0, 0.0, *((10, 20) if category == "产品" else (100, 200))])[:3] = name, category or "原材料", unit or "个"
+    for code in touched:
+        mine = [(q, v) for c, q, v in records if c == code]
+        s, v = (sum(x[i] for x in mine) + (want[code][k] or 0.0) for i, k in ((0, 3), (1, 5)))
+        want[code][3:6] = s, v / s if round(s, 6) > 0 else 0.0, v
+    assert got.keys() == want.keys() and touched
+    for code, row in want.items():
+        assert got[code] == (tuple(row) if code not in touched else (*row[:3], *map(pytest.approx, row[3:6]), *row[6:]))
+
+
+def test_only_valid_rows_of_accepted_files_block_later_ones(spark):
+    # Made up: file a is accepted with an invalid row "x"; b may use "x", but c repeats the valid "k", and d's own invalid row does.
+    rows = [(1, "a", "k", None), (2, "a", "x", "bad_date"), (3, "b", "x", None), (4, "c", "k", None), (5, "d", "k", "bad_date"), (6, "d", "m", None), (7, "e", "x", "bad_date")]
+    parsed = spark.createDataFrame(rows, "seq long, batch_id string, order_id string, reason string")
+    outcome = ingest.gate_sales_files(parsed, spark.createDataFrame([("old",)], "order_id string"))
+    assert {r.batch_id: r.reason for r in outcome.collect()} == {"a": None, "b": None, "c": "already_stored", "d": "already_stored", "e": "already_stored"}
+
+
+def test_side_effects_as_imported_file_by_file(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    con = duck(root)
+    accepted = [r[0] for r in con.execute(imports.SALES_IMPORT_SQL).fetchall() if r[1] == "accepted"]
+    rows = [r for r in con.execute(f"WITH {imports._SALES_CLEAN} SELECT batch_id, seq, order_id, product_code, q, p FROM rv WHERE reason IS NULL ORDER BY seq").fetchall()]
+    first = dict(con.execute("SELECT batch_id, min(seq) FROM sales_upload_rows GROUP BY 1").fetchall())
+    items = {r.item_code: [r.current_stock, r.total_value, r.weighted_avg_price or 0.0] for r in tables.read(spark, root, "inventory_items").collect()}
+    lines = {}
+    for r in tables.read(spark, root, "bom_items").collect():
+        lines.setdefault(r.product_code, []).append(r)
+    want = {}
+    for file in sorted(accepted, key=first.get):
+        sold = {}
+        for _, _, order, code, q, p in (r for r in rows if r[0] == file):
+            want["order", order] = want["issue", order] = want["cost", order] = (code, q)
+            item = items.setdefault(code, [0.0, 0.0, 0.0])
+            item[0] = (item[0] or 0.0) - q
+            item[1] = item[0] * item[2]
+            sold[code] = sold.get(code, 0.0) + q
+        for code, q in sold.items():
+            for line in lines.get(code, []):
+                want["consumption", f"{file}/{line.id}"] = (line.material_code, -line.required_quantity * q)
+                if line.material_code in items:
+                    items[line.material_code][0] = (items[line.material_code][0] or 0.0) - line.required_quantity * q
+    got = imports.sales_import_side_effects(spark, root).collect()
+    assert any(code in items and code in lines for kind, key in want if kind == "consumption" for code in [want[kind, key][0]])
+    assert len(got) == len(want) + len(items)
+    for r in got:
+        if r.kind == "item":
+            s, v, _ = items[r.item_code]
+            assert (r.quantity, r.amount) == (pytest.approx(s or 0.0, abs=1e-6), v if v is None else pytest.approx(v, abs=1e-4)), r
+        else:
+            assert (r.item_code, r.quantity) == (want[r.kind, r.record_key][0], pytest.approx(want[r.kind, r.record_key][1]))
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_items_that_bom_files_register(spark, data_dir, size):
+    root = os.path.join(data_dir, size)
+    rows = duck(root).execute(f"""SELECT DISTINCT ON (seq) seq, {', '.join(cell_sql(c) for c in ingest.BOM_CELLS)}, {decimal_sql('required_quantity')}
+        FROM bom_upload_rows ORDER BY seq""").fetchall()
+    known, want = {r.item_code for r in tables.read(spark, root, "inventory_items").collect()}, {}
+    valid = [r for r in rows if None not in (r[1], r[2], r[9])]
+    for _, product, *_, name, _, _, _ in valid:
+        want.setdefault(product, (name or product, "产品", "个", 10, 20))
+    for _, _, material, _, unit, _, _, name, category, _ in valid:
+        want.setdefault(material, (name or material, category or "原材料", unit or "个", 100, 200))
+    got = {r.item_code: tuple(r)[1:] for r in imports.bom_import_registered_items(spark, root).collect()}
+    assert got == {k: v for k, v in want.items() if k not in known} and got
+
+
+def test_failed_full_import_keeps_the_version_before(spark, root, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    orders = imports.full_upload_import(spark, root, folder)
+    assert versions.newest(spark, folder) == 1 and orders.count() > 0
+    stock = lambda: versions.read(spark, folder, "inventory_items", versions.newest(spark, folder)).orderBy("id").collect()
+    before = stock()
+    monkeypatch.setattr(imports, "_sales_tables", lambda *a: {"inventory_items": spark.range(3).selectExpr("id"), "broken": spark.range(1).selectExpr("raise_error('stop') AS x")})
+    with pytest.raises(Exception):
+        imports.full_upload_import(spark, root, folder)
+    assert versions.newest(spark, folder) == 1 and stock() == before
+
+
+def test_full_import_uses_the_prices_of_its_own_purchases(spark, root, tmp_path):
+    orders = {r.order_id: r for r in imports.full_upload_import(spark, root, str(tmp_path)).collect()}
+    items, bom, sales = (versions.read(spark, str(tmp_path), t, 1) for t in ("inventory_items", "bom_items", "sales_orders"))
+    new = sales.join(tables.read(spark, root, "sales_orders"), "order_id", "left_anti")
+    want = order_costs(new, bom, items.selectExpr("item_code", "weighted_avg_price AS price"), tables.read(spark, root, "cost_config_items"))
+    assert {r.order_id: (r.total_cost, r.profit, r.profit_status) for r in want.collect()} == {k: (r.total_cost, r.profit, r.profit_status) for k, r in orders.items()}
+    assert all(r.amount is not None and r.batch_id for r in orders.values())
 
 
 def test_sales_write_stock_orders_and_costs(spark, root, tmp_path):
@@ -67,6 +174,8 @@ def test_sales_write_stock_orders_and_costs(spark, root, tmp_path):
         assert r.current_stock == pytest.approx((old.current_stock if old else 0) - sold.get(code, 0) + used.get(code, 0))
         if code not in sold:
             assert r.total_value == old.total_value
+        if code not in sold and code not in used:
+            assert r == old
 
 
 def test_bom_import_numbers_new_lines_and_items(spark, root, tmp_path):
