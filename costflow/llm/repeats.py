@@ -7,12 +7,14 @@ both times. Such strings are the anchors: about one in 75 bytes. Only anchors th
 * Where the surroundings differ, as at the ends of a copied passage, one text for each different
   surrounding goes to a block with the others of its anchor. The block's suffix array gives the
   longest previous factor of each place, and so exactly the windows with an earlier copy.
-* An anchor with very many different surroundings would make one block too large. Its windows are
-  hashed and counted one by one instead, which spreads them over all tasks.
+* An anchor with very many different surroundings would make one block too large. These are divided by
+  a second anchor, the smallest string in another order: equal windows share that one too. Parts that are
+  still too large are divided again.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -25,6 +27,9 @@ from costflow.llm import hashes, suffixes, tables
 
 #: Different surroundings of one anchor that still share a block, and bytes at which a block is closed.
 BLOCK_TEXTS, BLOCK_BYTES = 5000, 200_000
+#: Each division leaves about one window in a hundred with its old neighbours. After so many, only texts that repeat
+#: one short string stay together, and of these there are few different ones.
+DIVISIONS = 6
 
 
 def _sliding(pick: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
@@ -35,18 +40,18 @@ def _sliding(pick: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
     return pick(x[: len(x) - (size - done)], x[size - done :]) if size > done else x
 
 
-def anchors(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def anchors(data: np.ndarray, rows: np.ndarray, length: int, order: int = 0) -> tuple[np.ndarray, ...]:
     """Anchors of contiguous texts: their text, where their surroundings begin and end in it, and two hashes.
 
     The surroundings are all windows of ``length`` bytes whose smallest hash is the anchor's. The hashes
-    are those of the anchor and of its surroundings.
+    are those of the anchor and of its surroundings. Each ``order`` makes other strings the smallest.
     """
     gram = length // 4
     around, n = length - gram, len(data)
     if n < length:
         return tuple(np.zeros(0, "int64") for _ in range(5))
     sums, down = hashes.running(data), hashes.powers(n + 1)[1]
-    keys = hashes.mix((sums[gram:] - sums[:-gram]) * down[: n - gram + 1]) | np.uint64(1)
+    keys = hashes.mix((sums[gram:] - sums[:-gram]) * down[: n - gram + 1] + np.uint64(order)) | np.uint64(1)
     least = _sliding(np.minimum, keys, around + 1)
     ends = np.repeat(rows[1:], np.diff(rows))
     least[np.arange(n - length + 1) + length > ends[: n - length + 1]] = 0  # the window runs into the next text
@@ -64,6 +69,9 @@ def anchors(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray
     return row, first - rows[row], behind - rows[row], keys[at].view("int64"), context.view("int64")
 
 
+ANCHOR = "gram long, context long, key long, first long, behind long"
+
+
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +82,24 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
                 columns = {"gram": gram, "context": context, "key": keys[a + row], "first": first, "behind": behind}
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
 
-    return docs.mapInArrow(run, "gram long, context long, key long, first long, behind long")
+    return docs.mapInArrow(run, ANCHOR)
+
+
+def _divided(pieces: DataFrame, length: int, order: int) -> DataFrame:
+    """Second anchors within surroundings (gram, key, start, data); each goes on under both anchors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, rows = hashes.text_bytes(batch.column("data"))
+            old, keys, start = (batch.column(c).to_numpy() for c in ("gram", "key", "start"))
+            for a, b in hashes.slices(rows):
+                row, first, behind, gram, context = anchors(data[rows[a] : rows[b]], rows[a : b + 1] - rows[a], length, order)
+                row = a + row
+                both = hashes.mix(old[row].view("uint64") + hashes.BASE * gram.view("uint64")).view("int64")
+                columns = {"gram": both, "context": context, "key": keys[row], "first": start[row] + first, "behind": start[row] + behind}
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
+
+    return pieces.mapInArrow(run, ANCHOR)
 
 
 def _surroundings(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
@@ -111,34 +136,50 @@ def block_copies(texts: list[tuple[int, int, bytes]], length: int, later_only: b
 
 def repeated_spans(docs: DataFrame, length: int, later_only: bool) -> DataFrame:
     """(key, spans) of the documents (key, text) with repeated bytes; spans may overlap and are in no order."""
-    found = _anchor_rows(docs, length)
-    again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("x"), F.max("context").alias("y"))
-    again = again.where("n > 1").select("gram", F.expr("x <> y").alias("mixed"))
-    found = tables.stored(found.join(again, "gram"), "anchors")
-
-    contexts = found.groupBy("gram", "context", "mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "behind")).alias("earliest"))
-    contexts = tables.stored(contexts, "contexts")
-    copies = found.join(contexts.where("n > 1").select("gram", "context", "earliest"), ["gram", "context"])
-    if later_only:
-        copies = copies.where("struct(key, first, behind) <> earliest")
-    spans = copies.select("key", "first", "behind")
-
-    mixed = contexts.where("mixed").select("gram", "earliest.*")
-    large = mixed.groupBy("gram").count().where(F.col("count") > BLOCK_TEXTS).select("gram", F.lit(True).alias("large"))
-    wanted = mixed.join(large, "gram", "left").groupBy("key").agg(
-        F.collect_list(F.when(F.col("large").isNull(), F.struct("gram", "first", "behind"))).alias("wanted"),
-        F.collect_list(F.when(F.col("large"), F.struct("gram", "first", "behind"))).alias("many"),
-    )
-    wanted = tables.stored(docs.join(tables.stored(wanted, "wanted"), "key"), "surroundings")
-
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spans = []
+    found = tables.stored(_anchor_rows(docs, length), "anchors")
+    for order in range(1, DIVISIONS + 2):
+        # One row for each different surrounding first, so that a frequent anchor is no large group later.
+        contexts = found.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "behind")).alias("earliest"))
+        contexts = tables.stored(contexts, "contexts")
+        copies = found.join(contexts.where("n > 1").select("gram", "context", "earliest"), ["gram", "context"])
+        if later_only:
+            copies = copies.where("struct(key, first, behind) <> earliest")
+        spans.append(copies.select("key", "first", "behind"))
+
+        mixed = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+        large = (F.col("k") > BLOCK_TEXTS) & F.lit(order <= DIVISIONS)
+        place = F.struct("gram", "first", "behind")
+        wanted = contexts.join(mixed, "gram").select("gram", "earliest.*", large.alias("large")).groupBy("key").agg(
+            F.collect_list(F.when(~F.col("large"), place)).alias("wanted"), F.collect_list(F.when(F.col("large"), place)).alias("many")
+        )
+        wanted = tables.stored(docs.join(tables.stored(wanted, "wanted"), "key"), "surroundings")
+        spans.append(_in_blocks(_texts(wanted.select("key", "text", "wanted")), length, later_only))
+        many = wanted.select("key", "text", F.col("many").alias("wanted")).where("size(wanted) > 0")
+        if many.isEmpty():
+            break
+        # Surroundings of an anchor that occurs twice in one window overlap, so a part can be found twice at one place.
+        found = tables.stored(_divided(_texts(many), length, order).distinct(), "anchors")
+    return functools.reduce(DataFrame.union, spans).groupBy("key").agg(F.collect_set(F.struct("first", "behind")).alias("spans"))
+
+
+def _texts(wanted: DataFrame) -> DataFrame:
+    """One row (gram, key, start, data) for each surrounding listed in ``wanted`` of the documents (key, text)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 some = list(zip(*_surroundings(batch.slice(at, 200))))
                 if some:
                     yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in some[:3]), pa.array(some[3], pa.binary())], names=["gram", "key", "start", "data"])
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return wanted.where("size(wanted) > 0").mapInArrow(run, "gram long, key long, start long, data binary")
+
+
+def _in_blocks(texts: DataFrame, length: int, later_only: bool) -> DataFrame:
+    """Repeated places (key, first, behind) found by suffix arrays over all texts of an anchor, several anchors to a block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size, last = [], 0, None
 
         def close() -> pa.RecordBatch:
@@ -155,25 +196,7 @@ def repeated_spans(docs: DataFrame, length: int, later_only: bool) -> DataFrame:
         if waiting:
             yield close()
 
-    in_blocks = wanted.select("key", "text", "wanted").where("size(wanted) > 0").mapInArrow(texts, "gram long, key long, start long, data binary")
-    in_blocks = in_blocks.repartition("gram").sortWithinPartitions("gram").mapInArrow(blocks, "key long, first long, behind long")
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, key, start, data in _surroundings(batch):
-                sums = hashes.running(np.frombuffer(data, "uint8"))
-                n = len(data) - length + 1
-                window = hashes.mix((sums[length:] - sums[:-length]) * hashes.powers(len(data))[1][:n]).view("int64")
-                yield pa.RecordBatch.from_arrays([pa.array(window), pa.array(np.full(n, key)), pa.array(start + np.arange(n))], names=["window", "key", "first"])
-
-    single = wanted.select("key", "text", F.col("many").alias("wanted")).where("size(wanted) > 0").mapInArrow(windows, "window long, key long, first long")
-    single = tables.stored(single.distinct(), "windows")
-    met = single.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first")).alias("earliest")).where("n > 1")
-    single = single.join(met, "window")
-    if later_only:
-        single = single.where("struct(key, first) <> earliest")
-    spans = spans.union(in_blocks).union(single.select("key", "first", F.col("first") + length))
-    return spans.groupBy("key").agg(F.collect_set(F.struct("first", "behind")).alias("spans"))
+    return texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "key long, first long, behind long")
 
 
 def merged(spans: list | None, size: int) -> list[tuple[int, int]]:

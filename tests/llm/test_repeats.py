@@ -41,15 +41,14 @@ def copied_passages():
     return docs + [(200 + i, docs[3][1], None, 1) for i in range(3)]
 
 
-@pytest.mark.parametrize("texts_a_block", [5000, 3])
-@pytest.mark.parametrize("later_only", [True, False])
-def test_spans_as_found_byte_by_byte(spark, monkeypatch, texts_a_block, later_only):
+@pytest.mark.parametrize("texts_a_block,later_only,length", [(5000, True, 100), (5000, False, 200), (3, True, 100), (3, False, 200)])
+def test_spans_as_found_byte_by_byte(spark, monkeypatch, texts_a_block, later_only, length):
     monkeypatch.setattr(repeats, "BLOCK_TEXTS", texts_a_block)
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 5000)
     docs = copied_passages() + [(300 + i, *d[1:]) for i, d in enumerate(odd_documents())]
-    found = {r.doc_id: r for r in repeats.with_spans(spark.createDataFrame(docs, SCHEMA).repartition(3), 100, later_only).collect()}
+    found = {r.doc_id: r for r in repeats.with_spans(spark.createDataFrame(docs, SCHEMA).repartition(3), length, later_only).collect()}
     assert len(found) == len(docs)
-    for (doc_id, text, *_), want in zip(docs, plain_hits(docs, 100, later_only)):
+    for (doc_id, text, *_), want in zip(docs, plain_hits(docs, length, later_only)):
         runs = repeats.merged(found[doc_id].spans, len((text or "").encode()))
         assert {i for a, b in runs for i in range(a, b)} == want
 
