@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(encode, FILE_SCHEMA)
-        .write.option("compression", "zstd")
+        .write.option("compression", "lz4")  # the integer encoding leaves little that a slower codec could save
         .option("orc.create.index", "true")
         .option("orc.bloom.filter.columns", "doc_id")
         .orc(path)

@@ -18,6 +18,7 @@ import numpy as np
 PIECE = re.compile(r"[ \n\t]*[^ \n\t]+|[ \n\t]+\Z")
 #: White space outside that class; a text with any of it is encoded in one call.
 RARE_SPACE = re.compile(r"[^\S \n\t]")
+RARE_ASCII_SPACE = "\r\x0b\x0c\x1c\x1d\x1e\x1f"
 #: Letters whose lower case or composed form can depend on the tokenizer's own rules.
 BEYOND_LATIN = re.compile("[^\x00-\xff]")
 #: A longer piece is hardly met twice, so it is not worth keeping.
@@ -55,15 +56,17 @@ class TextEncoder:
     def _learn(self, pieces: set[str]) -> None:
         """Add pieces to the cache. A comma or full stop behind a letter is a word of its own."""
         cache = self.cache
-        ended = [p for p in pieces if p[-1] in ".," and p[-2:-1].isalpha() and p[-2] < "ɐ"]
+        ended = [p for p in pieces if p.endswith((".", ",")) and p[-2:-1].isalpha() and p[-2] < "ɐ"]
         wanted = pieces.difference(ended).union([p[:-1] for p in ended], [".", ","]).difference(cache)
-        joined = [x for x in wanted if self.plain or x[0] in " \n\t" and x[-1] not in " \n\t"]
-        cache.update([(x, self.whole(x)) for x in wanted.difference(joined)])
+        # A piece that begins or ends otherwise would run into its neighbours.
+        apart = [] if self.plain else [x for x in wanted if not x.startswith((" ", "\n", "\t")) or x.endswith((" ", "\n", "\t"))]
+        cache.update([(x, self.whole(x)) for x in apart])
+        joined = list(wanted.difference(apart))
         if joined:
             # One call for all of them; the bytes behind each id tell where a piece ends.
             text = (" " if self.plain else "").join(joined)
             found = np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.cumsum([len(x.encode()) for x in joined])
+            ends = np.cumsum(list(map(len, joined if text.isascii() else map(str.encode, joined))))
             ends = (4 * np.searchsorted(self.size[found].cumsum(), ends) + 4).tolist()
             raw = found.tobytes()
             cache.update(zip(joined, [raw[a:b] for a, b in zip([0, *ends], ends)]))
@@ -73,7 +76,11 @@ class TextEncoder:
         """Ids of one whole text; a missing text has none."""
         if not text:
             return b""
-        if RARE_SPACE.search(text) or self.plain and BEYOND_LATIN.search(text):
+        if text.isascii():
+            special = any(map(text.__contains__, RARE_ASCII_SPACE))
+        else:
+            special = RARE_SPACE.search(text) or self.plain and BEYOND_LATIN.search(text)
+        if special:
             return self.whole(text)
         pieces, cache = self._pieces(text), self.cache
         new = set(pieces).difference(cache)
