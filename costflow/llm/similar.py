@@ -38,6 +38,14 @@ MOST_COMMON = 1_000_000
 COUNTED_FROM, COMMON_FROM = 2, 4
 
 
+#: Texts whose sets are held at the same time.
+TEXTS = 2000
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS))
+
+
 def ngram_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's ``size``-word windows; a shorter text is one window."""
     data, rows = hashes.text_bytes(column)
@@ -75,7 +83,7 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, the number of n-grams and a hash of their set; a batch's first row also has its common members."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             sets = ngram_sets(batch.column("text"), size)
             members, n = np.unique(_short(np.concatenate([*sets, np.zeros(0, "uint64")])), return_counts=True)
             common = pa.StructArray.from_arrays([pa.array(x[n >= COUNTED_FROM]) for x in (members, n)], names=["member", "n"])
@@ -104,7 +112,7 @@ def _prefix_rows(docs: DataFrame, size: int, percent: int, common: np.ndarray, c
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             ids, seen, rows = batch.column("doc_id").to_numpy(), set(), []
             for doc, s in zip(ids, ngram_sets(batch.column("text"), size)):
                 key = (len(s), int(s.sum(dtype="uint64")))
@@ -131,7 +139,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     texts = tables.stored(docs.join(wanted, "doc_id"), "texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             x, y = (ngram_sets(batch.column(c), size) for c in ("x", "y"))
             yield batch.select(["a", "b"]).filter(pa.array([alike(s, t, percent) for s, t in zip(x, y)], pa.bool_()))
 
