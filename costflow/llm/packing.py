@@ -180,6 +180,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 2048, end_id: int = 1)
             yield from block(rows, False)
         if kept:
             yield from block(kept, True)
+        enc.cache.clear()  # the worker outlives this task and may go on with other work
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECES)
 
