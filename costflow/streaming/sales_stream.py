@@ -1,8 +1,8 @@
 """Streaming sales import: each arriving upload file is imported all or nothing.
 
 Upload rows arrive as Parquet files holding whole upload files (``batch_id``). Each
-micro-batch is gated like the batch import, against the stored orders plus every id
-of files accepted by earlier micro-batches, which the job keeps as its own Parquet
+micro-batch is gated like the batch import, against the stored orders plus the orders
+that earlier micro-batches imported, which the job keeps as its own Parquet
 table. Outputs of micro-batch ``n`` go under ``batch=n`` folders and are overwritten
 when a restarted query replays ``n``, so no file is applied twice.
 """
@@ -52,11 +52,8 @@ def _importer(spark: SparkSession, out_dir: str, orders: DataFrame, items: DataF
         result = imports.import_sales(df, known, items, bom, rules)
         files = result["files"].persist()
         files.write.mode("overwrite").parquet(os.path.join(files_dir, f"batch={batch_id}"))
-        ok = files.where(F.col("status") == "accepted").select("batch_id")
-        from costflow.functions.text import clean_cell
-
-        ids = df.join(ok, "batch_id", "left_semi").select(clean_cell("order_id").alias("order_id")).where(F.col("order_id").isNotNull()).distinct()
-        ids.write.mode("overwrite").parquet(os.path.join(accepted_dir, f"batch={batch_id}"))
+        # Only valid rows of accepted files block later files.
+        result["new_orders"].select("order_id").write.mode("overwrite").parquet(os.path.join(accepted_dir, f"batch={batch_id}"))
         result["new_orders"].write.mode("overwrite").parquet(os.path.join(orders_dir, f"batch={batch_id}"))
         files.unpersist()
 

@@ -5,9 +5,10 @@ import os
 import pytest
 
 from brute import replay
+from compare import compare, duck
 from costflow import versions
 from costflow.operators import stock
-from costflow.plans import streams
+from costflow.plans import imports, streams
 from costflow.streaming import stock_stream
 
 
@@ -84,3 +85,7 @@ def test_ledger_has_each_movement_once(spark, small, monkeypatch):
     got = streams.ledger_append_stream(spark, root)
     want = stock.stock_ledger_rows(moves.dropDuplicates(["movement_id"])).select(*got.columns)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_streamed_uploads_end_as_imported_at_once(spark, small):
+    compare(streams.sales_import_stream(spark, small[0]), duck(small[0]), imports.SALES_IMPORT_SQL)
