@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 
 from costflow.functions import domain
 from costflow.operators.ordering import global_rank
+from costflow.session import checkpoint_root
 
 CHUNK_ROWS = 4096
 FANOUT = 4096
@@ -192,16 +193,18 @@ def period_maps(movements: DataFrame, items: DataFrame, period: Column, revalue:
         "grp_start", F.col("s0") + F.coalesce(F.sum("gdq").over(w_grp), F.lit(0.0))
     )
     chunks = chunks.join(groups.select(*keys, "grp_start"), keys)
-    sums = ["n", *MOVED]
     maps = chunks.select(
-        *keys, "chunk", *sums, _fold_movements(F.col("arr"), F.col("grp_start") + F.col("local_before"), revalue).alias("mp")
+        *keys, "chunk", "n", *MOVED, _fold_movements(F.col("arr"), F.col("grp_start") + F.col("local_before"), revalue).alias("mp")
     )
-    for outer, order in ((keys, "chunk"), (keys[:2], "grp")):
-        maps = maps.groupBy(*outer).agg(
-            F.array_sort(F.collect_list(F.struct(order, *[F.col(f"mp.{k}").alias(k) for k in _MAP]))).alias("ms"),
-            *[F.sum(c).alias(c) for c in sums],
-        ).withColumn("mp", _fold_maps(F.col("ms"))).drop("ms")
-    return maps
+    return _composed(_composed(maps, keys, "chunk"), keys[:2], "grp")
+
+
+def _composed(maps: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The maps of equal ``keys`` as one, composed by ascending ``order``, with what they moved added up."""
+    return maps.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(order, *[F.col(f"mp.{k}").alias(k) for k in _MAP]))).alias("ms"),
+        *[F.sum(c).alias(c) for c in ("n", *MOVED)],
+    ).withColumn("mp", _fold_maps(F.col("ms"))).drop("ms")
 
 
 def _apply(mp, price: Column, value: Column) -> tuple[Column, Column]:
@@ -213,14 +216,17 @@ def _apply(mp, price: Column, value: Column) -> tuple[Column, Column]:
 
 
 def replay(movements: DataFrame, items: DataFrame, revalue: bool = False, chunk_rows: int = CHUNK_ROWS,
-           fanout: int = FANOUT) -> DataFrame:
+           fanout: int = FANOUT, period: Column | None = None) -> DataFrame:
     """Closing ``item_code, current_stock, weighted_avg_price, total_value, movements`` per item.
 
     ``movements`` needs ``movement_id, seq, item_code, kind, quantity, unit_price,
     other_fees``; copies share ``movement_id`` and are applied once. Codes missing
     from ``items`` are ignored; items without movements keep their opening state.
+    Movements apply by ``seq``, or by ``period`` first where one is given.
     """
-    item_maps = period_maps(movements, items, F.lit(0), revalue, chunk_rows, fanout)
+    item_maps = period_maps(movements, items, F.lit(0) if period is None else period, revalue, chunk_rows, fanout)
+    if period is not None:
+        item_maps = _composed(item_maps, ["item_code"], "period")
     out = opening_state(items).join(item_maps, "item_code", "left")
     has = F.col("mp").isNotNull()
     price, value = _apply(F.col("mp"), F.col("a0"), F.col("v0"))
@@ -268,6 +274,53 @@ def monthly_report(movements: DataFrame, items: DataFrame, **kw) -> DataFrame:
     return states.select("item_code", F.inline("rows"))
 
 
+def late_corrections(movements: DataFrame, items: DataFrame, **kw) -> DataFrame:
+    """What movements recorded after a month's end change in the closing figures of that month.
+
+    One row for each item and month with such movements: their number, and closing stock, price and value as known
+    at the month's end (``first``) and from all movements (``corrected``, the figures of :func:`monthly_report`).
+    A movement without ``recorded_at`` is late for every month from its own on.
+
+    Only months that lack a movement are replayed: the state before the first of them is the same in both views,
+    so the work grows with the movements near late ones, not with months times movements.
+    """
+    checkpoint_root(movements.sparkSession)
+    month, step = F.trunc("moved_at", "month"), F.expr("INTERVAL 1 MONTH")
+    last = F.lit(movements.agg(F.max(month)).first()[0]).cast("date")
+    known = applicable(movements).where(F.col("moved_at").isNotNull())
+    known = known.withColumns({"month": month, "recorded": F.trunc("recorded_at", "month")})
+
+    late = known.where("recorded > month OR recorded IS NULL").dropDuplicates(["movement_id"])
+    missed = F.sequence("month", F.least(F.add_months("recorded", -1), last), step)
+    late = late.select("item_code", F.col("month").alias("since"), F.explode(missed).alias("month"))
+    late = late.groupBy("item_code", "month").agg(F.count(F.lit(1)).alias("late_movements"), F.min("since").alias("since"))
+    late = late.join(opening_state(items), "item_code").checkpoint()
+
+    report = monthly_report(movements, items, **kw).select("item_code", "month", "closing_stock", "closing_price", "closing_value").checkpoint()
+    view = F.struct("item_code", F.col("until").alias("month")).alias("item_code")
+    before = report.withColumn("since", F.add_months("month", 1)).drop("month")
+    start = late.withColumnRenamed("month", "until").join(before, ["item_code", "since"], "left").select(
+        view,
+        F.coalesce("closing_stock", "s0").alias("current_stock"),
+        F.coalesce("closing_price", "a0").alias("weighted_avg_price"),
+        F.coalesce("closing_value", "v0").alias("total_value"),
+    )
+    replayed = late.select("item_code", F.col("month").alias("until"), F.explode(F.sequence("since", "month", step)).alias("month"))
+    seen = known.join(replayed, ["item_code", "month"]).where("recorded <= until").withColumn("item_code", view)
+    first = replay(seen, start, period=F.col("month"), **kw).select(
+        "item_code.*",
+        F.col("current_stock").alias("first_stock"),
+        F.col("weighted_avg_price").alias("first_price"),
+        F.col("total_value").alias("first_value"),
+    )
+    return late.join(first, ["item_code", "month"]).join(report, ["item_code", "month"]).select(
+        "item_code", "month", "late_movements",
+        "first_stock", F.col("closing_stock").alias("corrected_stock"),
+        "first_price", F.col("closing_price").alias("corrected_price"),
+        "first_value", F.col("closing_value").alias("corrected_value"),
+    )
+
+
 def stock_replay(movements: DataFrame, items: DataFrame, revalue: bool = False, **kw) -> DataFrame:
     """Closing stock, price and value of every item after the whole movement feed."""
     return replay(movements, items, revalue=revalue, **kw)

@@ -29,6 +29,12 @@ def monthly_stock_report(spark: SparkSession, root: str) -> DataFrame:
     return stock.monthly_report(mv, items)
 
 
+def late_booking_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What movements recorded after a month had ended change in that month's closing figures."""
+    mv, items = tables.read_many(spark, root, "stock_movements", "inventory_items")
+    return stock.late_corrections(mv, items)
+
+
 def replayed_inventory_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Category summary after replaying the movement feed."""
     mv, items = tables.read_many(spark, root, "stock_movements", "inventory_items")

@@ -27,6 +27,22 @@ def monthly(movements, items):
     return out
 
 
+def late_corrections(movements, items):
+    """For each item and month with late movements: their number, and the state with and without them."""
+    month = lambda m: m["moved_at"].date().replace(day=1)
+    known = {m["movement_id"]: m for m in movements if m["kind"] != "purchase" or m["unit_price"] is not None}.values()
+    out, codes = {}, {i["item_code"] for i in items}
+    for end in sorted({month(m) for m in known}):
+        after = (end.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
+        happened = sorted((m for m in known if month(m) <= end), key=lambda m: (month(m), m["seq"], m["movement_id"]))
+        late = [m for m in happened if m["recorded_at"] is None or m["recorded_at"].date() >= after]
+        views = [replay([{**m, "seq": i} for i, m in enumerate(ms)], items) for ms in ([m for m in happened if m not in late], happened)]
+        for code in {m["item_code"] for m in late} & codes:
+            (s0, a0, v0, _), (s1, a1, v1, _) = (v[code] for v in views)
+            out[code, end] = (sum(m["item_code"] == code for m in late), s0, s1, a0, a1, v0, v1)
+    return out
+
+
 def replay(movements, items, revalue=False, truncate=False):
     """Apply movements (dicts) in seq order, once per movement_id, to items (dicts)."""
     state = {i["item_code"]: [_z(i.get("current_stock")), _z(i.get("weighted_avg_price")), _z(i.get("total_value")), 0] for i in items}

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from brute import late_corrections as brute_late_corrections
 from brute import monthly as brute_monthly
 from brute import replay as brute_replay
 from costflow.operators import stock
@@ -162,3 +163,26 @@ def test_monthly_report_on_test_tables(spark, data_dir):
     items = spark.read.parquet(os.path.join(root, "inventory_items.parquet"))
     got = {(r.item_code, r.month): tuple(r)[2:] for r in stock.monthly_report(moves, items).collect()}
     assert_state(got, brute_monthly([r.asDict() for r in moves.collect()], [r.asDict() for r in items.collect()]))
+
+
+@pytest.mark.parametrize("chunk_rows,fanout", [(4096, 4096), (2, 2)])
+def test_late_corrections_match_a_replay_of_each_view(spark, chunk_rows, fanout):
+    # Made-up feed: some movements are recorded one or more months after they happened, one never.
+    moves = []
+    for i, m in enumerate(ODD_MOVES):
+        at = dt.datetime(2024, 1 + m[1] % 4, 1 + m[1])
+        moves.append((*m[:8], at, None if i == 5 else at + dt.timedelta(days=(0, 40, 3, 75)[m[0] % 4])))
+    df, items = spark.createDataFrame(moves, MV_SCHEMA), spark.createDataFrame(ODD_ITEMS, ITEM_SCHEMA)
+    got = {(r.item_code, r.month): tuple(r)[2:] for r in stock.late_corrections(df, items, chunk_rows=chunk_rows, fanout=fanout).collect()}
+    want = brute_late_corrections([r.asDict() for r in df.collect()], [r.asDict() for r in items.collect()])
+    assert len(want) > 4
+    assert_state(got, want)
+    assert stock.late_corrections(df.limit(0), items).count() == 0
+
+
+def test_late_corrections_on_test_tables(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    moves = spark.read.parquet(os.path.join(root, "stock_movements.parquet"))
+    items = spark.read.parquet(os.path.join(root, "inventory_items.parquet"))
+    got = {(r.item_code, r.month): tuple(r)[2:] for r in stock.late_corrections(moves, items).collect()}
+    assert_state(got, brute_late_corrections([r.asDict() for r in moves.collect()], [r.asDict() for r in items.collect()]))
