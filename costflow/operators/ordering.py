@@ -64,3 +64,21 @@ def sum_before(df: DataFrame, key: str, order: list[Column], value: str, name: s
     earlier = F.coalesce(F.sum("_sum").over(before.partitionBy(key).orderBy("_pid")), F.lit(0.0))
     starts = totals.select(key, "_pid", earlier.alias("_start"))
     return parts.withColumn(name, within).join(starts, [key, "_pid"]).withColumn(name, F.col(name) + F.col("_start")).drop("_pid", "_start")
+
+
+def next_values(df: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
+    """Add ``next_{v}`` for each of ``values``: the one of the first later row of the same ``key`` where it is not null.
+
+    As in :func:`sum_before`, a frequent key spreads over several parts. Rows without such a row in their own part
+    take it from the key's next part that has one. ``key`` must not be null.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = df.orderBy(key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    back = Window.rowsBetween(Window.unboundedPreceding, -1)
+    within = back.partitionBy("_pid", key).orderBy(*[F.desc(c) for c in order])
+    firsts = parts.groupBy(key, "_pid").agg(*[F.min(F.when(F.col(v).isNotNull(), F.struct(*order, v))).alias(v) for v in values])
+    across = back.partitionBy(key).orderBy(F.desc("_pid"))
+    later = firsts.select(key, "_pid", *[F.last(f"{v}.{v}", ignorenulls=True).over(across).alias(f"_later_{v}") for v in values])
+    found = parts.withColumns({f"next_{v}": F.last(v, ignorenulls=True).over(within) for v in values}).join(later, [key, "_pid"])
+    found = found.withColumns({f"next_{v}": F.coalesce(f"next_{v}", f"_later_{v}") for v in values})
+    return found.drop("_pid", *[f"_later_{v}" for v in values])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costflow import tables
 from costflow.functions import domain
-from costflow.operators import ingest, stock
+from costflow.operators import ingest, origins, stock
 from costflow.plans.sqlbits import cell_sql, decimal_sql
 
 
@@ -35,6 +35,31 @@ def late_booking_corrections(spark: SparkSession, root: str) -> DataFrame:
     return stock.late_corrections(mv, items)
 
 
+def stock_origin_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Which purchases and receipts each issue used, and which are still in stock, for recalls and stock ageing."""
+    mv, items = tables.read_many(spark, root, "stock_movements", "inventory_items")
+    return origins.stock_origins(mv, items)
+
+
+STOCK_ORIGIN_TRACE_SQL = """
+WITH mv AS (SELECT DISTINCT ON (movement_id) * FROM stock_movements
+  WHERE kind IN ('receipt', 'issue', 'production') OR (kind = 'purchase' AND unit_price IS NOT NULL)),
+entries AS (
+  SELECT item_code, kind IN ('purchase', 'receipt') AS incoming, kind, movement_id AS id, seq, quantity, moved_at, reference
+  FROM mv SEMI JOIN inventory_items USING (item_code)
+  UNION ALL SELECT item_code, current_stock > 0, 'opening', NULL, -1, abs(current_stock), NULL, NULL FROM inventory_items WHERE current_stock <> 0),
+placed AS (SELECT *, sum(quantity) OVER (PARTITION BY item_code, incoming ORDER BY seq, id) AS until FROM entries),
+ends AS (SELECT item_code, s.incoming, coalesce(max(until), 0) AS total
+  FROM inventory_items CROSS JOIN (VALUES (true), (false)) s(incoming) LEFT JOIN placed p USING (item_code, incoming) GROUP BY ALL),
+both_sides AS (SELECT item_code, incoming, kind, id, moved_at, reference, until - quantity AS since, until FROM placed
+  UNION ALL SELECT item_code, incoming, CASE WHEN incoming THEN 'missing' ELSE 'in_stock' END, NULL, NULL, NULL, total, CAST('infinity' AS DOUBLE) FROM ends)
+SELECT i.item_code, i.kind AS source, i.id AS source_id, o.kind AS use, o.id AS use_id,
+  least(i.until, o.until) - greatest(i.since, o.since) AS quantity, i.moved_at AS came_at, o.reference
+FROM both_sides i JOIN both_sides o ON i.item_code = o.item_code AND i.incoming AND NOT o.incoming AND i.since < o.until AND o.since < i.until
+WHERE NOT (i.kind = 'missing' AND o.kind = 'in_stock') AND least(i.until, o.until) - greatest(i.since, o.since) > 0.000001
+"""
+
+
 def replayed_inventory_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Category summary after replaying the movement feed."""
     mv, items = tables.read_many(spark, root, "stock_movements", "inventory_items")
