@@ -146,7 +146,8 @@ def without_hits(text: str, hits: list) -> str:
 
 def remove(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` with all benchmark passages cut out of text; n_chars, where it exists, follows the new text."""
-    columns = docs.columns
+    own, names = tables.with_own_names(docs), docs.columns
+    columns = own.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _shards(batches):
@@ -157,10 +158,10 @@ def remove(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
                 new["n_chars"] = [len(t) if h else n for t, h, n in zip(new["text"], hits, old)]
             fields = [batch.schema.field(c) for c in columns]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(new[f.name], f.type) if f.name in new else batch.column(f.name) for f in fields], schema=pa.schema(fields)
+                [pa.array(new[f.name], f.type) if f.name in new else batch.column(f.name) for f in fields], names=names
             )
 
-    return mark(docs, items, size).mapInArrow(run, docs.schema)
+    return mark(own, items, size).mapInArrow(run, docs.schema)
 
 
 def corpus_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -26,17 +26,17 @@ BLOCKS = frozenset(
     " head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|title|textarea|select|svg|iframe|object"
+HIDDEN = frozenset("script style noscript template title textarea select svg iframe object".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when another of their group begins.
 ENDS = {"p": ("p",), "li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table select div article section body".split())
 
-TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.I | re.S,
-)
+#: Elements nested deeper than this count as if they stood at this depth.
+DEEPEST = 512
+
+START = re.compile(r"<(?:(!--)|([!?])|(/?)([a-z][^\s/>]*))", re.I)
+QUOTE_OR_END = re.compile("[>\"']")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 LETTERS = re.compile("[a-z]+")
 
@@ -48,14 +48,61 @@ class Block:
     linked: int  # characters in links
 
 
+def tokens(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start and end of each piece of markup, and of a tag whether it closes, its name and its attributes.
+
+    The search only moves forward, however malformed the page is. A quotation mark without a second one is an ordinary
+    character, and where quotes hide the end of a tag from the whole rest of the page, quotes are no longer heeded.
+    """
+    at, last, lone = 0, page.rfind(">"), set()
+
+    def tag_end(k: int) -> int:
+        first = page.find(">", k) + 1
+        while "quotes" not in lone:
+            m = QUOTE_OR_END.search(page, k)
+            if not m:
+                lone.add("quotes")
+            elif m[0] == ">":
+                return m.end()
+            else:
+                closing = -1 if m[0] in lone else page.find(m[0], m.end())
+                if closing < 0:
+                    lone.add(m[0])
+                k = max(m.end(), closing + 1)
+        return first
+
+    while m := START.search(page, at):
+        if m.end() > last:
+            # No tag ends any more, but a comment may begin and hide the rest.
+            comment = page.find("<!--", m.start())
+            if comment >= 0:
+                yield comment, len(page), "", "", ""
+            return
+        if m[1]:
+            at = page.find("-->", m.end()) + 3
+            at = at if at > 2 else len(page)
+            yield m.start(), at, "", "", ""
+        elif m[2]:
+            at = page.find(">", m.end()) + 1
+            yield m.start(), at, "", "", ""
+        else:
+            at, name = tag_end(m.end()), m[4].lower()
+            attributes = page[m.end() : at - 1]
+            if name in HIDDEN and not m[3]:
+                closed = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                at, name = closed.end() if closed else len(page), ""
+            yield m.start(), at, m[3], name, attributes
+
+
 def blocks(page: str | None) -> list[Block]:
     """The non-empty blocks of a page in order, character references decoded and white space made single."""
     page = page or ""
     found: list[Block] = []
-    stack: list[str] = []
+    stack: list[str] = []  # each element with the words of its class, id and role
+    names: list[str] = []
     parts: list[tuple[str, bool]] = []
     path: tuple[str, ...] = ()
-    at = links = 0
+    at = links = deeper = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
@@ -63,11 +110,10 @@ def blocks(page: str | None) -> list[Block]:
             found.append(Block(path, text, sum(len(p) for p, linked in parts if linked)))
         parts.clear()
 
-    for m in TOKEN.finditer(page):
-        if m.start() > at:
-            parts.append((page[at : m.start()], links > 0))
-        at = m.end()
-        ending, tag = m[2], (m[3] or "").lower()
+    for start, end, ending, tag, attributes in tokens(page):
+        if start > at:
+            parts.append((page[at:start], links > 0))
+        at = end
         if not tag:
             continue
         if tag not in BLOCKS:
@@ -78,20 +124,25 @@ def blocks(page: str | None) -> list[Block]:
             continue
         close()
         links = 0
-        names = [s.split(" ", 1)[0] for s in stack]
         if ending:
-            if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag) :]
+            if deeper:
+                deeper -= 1
+            elif tag in names:
+                k = len(names) - 1 - names[::-1].index(tag)
+                del stack[k:], names[k:]
         else:
             for i in range(len(names) - 1, -1, -1):
                 if names[i] in ENDS.get(tag, ("p",)):
-                    del stack[i:]
+                    del stack[i:], names[i:]
                     break
                 if names[i] in SCOPES:
                     break
-            if tag not in VOID:
-                words = LETTERS.findall(" ".join(a or b or c for a, b, c in NAMES.findall(m[4])).lower()) if m[4] else []
+            if len(stack) == DEEPEST:
+                deeper += tag not in VOID
+            elif tag not in VOID:
+                words = LETTERS.findall(" ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()) if attributes else []
                 stack.append(" ".join([tag, *words]))
+                names.append(tag)
         path = tuple(stack)
     if at < len(page):
         parts.append((page[at:], links > 0))

@@ -212,7 +212,8 @@ def remove(docs: DataFrame, length: int = 200) -> DataFrame:
 
     A character of which only some bytes belong to a copy goes too.
     """
-    columns = docs.columns
+    own, names = tables.with_own_names(docs), docs.columns
+    columns = own.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,9 +226,9 @@ def remove(docs: DataFrame, length: int = 200) -> DataFrame:
                     sizes[i] = len(new["text"][i])
             new["n_chars"] = sizes
             fields = [batch.schema.field(c) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(new[f.name], f.type) if f.name in new else batch.column(f.name) for f in fields], schema=pa.schema(fields))
+            yield pa.RecordBatch.from_arrays([pa.array(new[f.name], f.type) if f.name in new else batch.column(f.name) for f in fields], names=names)
 
-    return with_spans(docs, length).mapInArrow(run, docs.schema)
+    return with_spans(own, length).mapInArrow(run, docs.schema)
 
 
 def corpus_repeats(spark: SparkSession, root: str) -> DataFrame:

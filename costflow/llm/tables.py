@@ -31,3 +31,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_own_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but doc_id, text and n_chars renamed, so that none clashes with a column that a step adds."""
+    return docs.toDF(*[c if c in ("doc_id", "text", "n_chars") else f"column {i}" for i, c in enumerate(docs.columns)])

@@ -1,4 +1,5 @@
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -43,3 +44,18 @@ def test_a_page_and_odd_rows(spark, model):
     ])
     assert found[5].text == found[1].text and found[2].text == found[3].text == found[6].text == "" and len(found) == 6
     assert pages.main_text(spark.createDataFrame([], "page_id long, html string"), model).count() == 0
+
+
+# Malformed markup, made up for the test.
+@pytest.mark.parametrize("part", ["<a ", "<a \"", "<a '\"", "<!", "<a \">\" ", "<a<", "<script ", "<title>", "</p", "<div>", "<div><p>x", "<!-- ", "<a b='>", "&lt"])
+def test_a_megabyte_of_malformed_markup_takes_seconds(part):
+    start = time.process_time()
+    for page in (part * (1_000_000 // len(part)), part * (1_000_000 // len(part)) + ">", f"<p>Text.</p>{part * 100_000}'\">"):
+        found = pages.blocks(page)
+    assert time.process_time() - start < 20 and found[0].text.startswith("Text.")
+
+
+def test_quotes_and_unclosed_tags():
+    text = lambda page: [b.text for b in pages.blocks(page)]
+    assert text("<p title='a>b'>One</p><p title=\"x>y>Two</p><p>Three") == ["One", "y>Two", "Three"]
+    assert text("<p>a < b</p><p>c <b") == ["a < b", "c <b"] and text("<p>One</p><!-- <p>no") == ["One"]

@@ -44,3 +44,13 @@ def test_each_stage_takes_effect(spark, corpus):
 
 def test_the_whole_run(spark, corpus):
     assert corpus_pipeline.run(spark, corpus).select("doc_id").distinct().count() == 43
+
+
+def test_columns_named_like_those_of_a_step_stay(spark, corpus):
+    docs = spark.read.parquet(os.path.join(corpus, "documents.parquet")).where("doc_id < 66")
+    extra = "key row spans n_words hits items n_shingles component_id count kept".split()
+    docs = docs.selectExpr("*", *[f"concat('{c}', doc_id) AS {c}" for c in extra])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, corpus).collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in extra)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, corpus).count() > 0
