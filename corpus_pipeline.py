@@ -33,10 +33,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
     Null texts and those without words are like no other, so all of them stay. Of repeated rows one stays.
     """
     _small_batches(spark)
-    keyed = similar.with_keys(docs)
+    own = tables.with_own_names(docs)
+    keyed = similar.with_keys(own)
     groups = similar.keyed_groups(keyed.select(F.col("key").alias("doc_id"), "text"))
     first = tables.stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")), "first-of-group")
-    return keyed.join(first, "key", "left_semi").select(docs.columns)
+    return keyed.join(first, "key", "left_semi").select(own.columns).toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
