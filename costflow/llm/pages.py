@@ -58,6 +58,8 @@ def tokens(page: str) -> Iterator[tuple[int, int, str, str, str]]:
 
     def tag_end(k: int) -> int:
         first = page.find(">", k) + 1
+        if page.count('"', k, first) % 2 == 0 and page.find("'", k, first) < 0:
+            return first
         while "quotes" not in lone:
             m = QUOTE_OR_END.search(page, k)
             if not m:
