@@ -16,49 +16,84 @@ from costflow.llm import tables
 
 UNKNOWN = "unknown"
 
-#: Customary notices of each licence family, and sentences about licences that are no notice.
-NOTICES = {
+#: Names of each licence family, its identifiers, and other notices that are customary for it.
+FAMILIES = {
     "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "This project is licensed under the Apache 2.0 license.", "SPDX-License-Identifier: Apache-2.0",
+        ["Apache License, Version 2.0", "Apache 2.0 license"], ["Apache-2.0"],
+        ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     ),
     "MIT": (
-        "Released under the MIT License.", "This project is licensed under the MIT License.", "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        ["MIT License"], ["MIT"],
+        ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    ),
+    "ISC": (
+        ["ISC License"], ["ISC"],
+        ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     ),
     "GPL": (
-        "This work is licensed under the GNU General Public License, version 3.", "Licensed under the GPL v3.", "SPDX-License-Identifier: GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        ["GNU General Public License, version 3", "GNU General Public License, version 2", "GPL v3", "GNU GPL"], ["GPL-3.0-or-later", "GPL-2.0-only"],
+        ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    ),
+    "LGPL": (
+        ["GNU Lesser General Public License, version 3", "GNU Library General Public License", "LGPL v2.1", "GNU LGPL"], ["LGPL-3.0-or-later", "LGPL-2.1-only"],
+        ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
+    ),
+    "AGPL": (
+        ["GNU Affero General Public License, version 3", "AGPL v3", "GNU AGPL"], ["AGPL-3.0-or-later", "AGPL-3.0-only"],
+        ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
     ),
     "BSD": (
-        "Released under the BSD License.", "Licensed under the 3-clause BSD license.", "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        ["BSD License", "3-clause BSD license", "2-clause BSD license"], ["BSD-3-Clause", "BSD-2-Clause"],
+        ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     ),
     "MPL": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
+        ["Mozilla Public License 2.0"], ["MPL-2.0"], ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     ),
-    "CC BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC BY-SA": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC BY-NC": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "EPL": (
+        ["Eclipse Public License 2.0", "Eclipse Public License v1.0"], ["EPL-2.0", "EPL-1.0"],
+        ["This program and the accompanying materials are made available under the terms of the Eclipse Public License"],
+    ),
+    "CC BY": (["CC BY 4.0", "Creative Commons Attribution 4.0 International License"], ["CC-BY-4.0"], []),
+    "CC BY-SA": (["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"], ["CC-BY-SA-4.0"], []),
+    "CC BY-NC": (["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"], ["CC-BY-NC-4.0"], []),
+    "CC BY-ND": (["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"], ["CC-BY-ND-4.0"], []),
     "public domain": (
-        "This work has been dedicated to the public domain.", "Released into the public domain.", "Licensed under CC0 1.0 Universal.", "SPDX-License-Identifier: CC0-1.0",
+        ["CC0 1.0 Universal"], ["CC0-1.0", "Unlicense"],
+        ["This work has been dedicated to the public domain.", "Released into the public domain.", "This is free and unencumbered software released into the public domain."],
     ),
-    "all rights reserved": ("All rights reserved.", "Copyright 2024. All rights reserved.", "No part of this publication may be reproduced without prior written permission."),
-    UNKNOWN: (
-        "She lost her driving license on the way to the public library.", "The license fee is due at the end of the month.",
-        "A license is required to use this software in any form.", "You may not fish here without a valid license.", "Version 4 of this work was released in May.",
-        "The general public is free to use the source of the river.", "He has a copyright claim under the terms of the contract.", "This file is subject to change.",
-        "Permission to enter was granted to any person with a copy of the ticket.", "The work was released under the old name.", "All rights of way are marked on the map.",
-        "The software license expired, so the program could not be used.", "Attribution of the painting is uncertain.", "License", "Copyright",
+    "all rights reserved": (
+        [], [], ["All rights reserved.", "Copyright 2024. All rights reserved.", "No part of this publication may be reproduced without prior written permission."],
     ),
 }
+#: How a licence is named, and how a text says that it does not apply.
+PHRASES = "Licensed under {}.", "This project is licensed under the {}.", "This work is licensed under a {}.", "Released under the {}."
+DENIALS = "This project is not licensed under the {}.", "It was never released under the {}.", "The code is no longer licensed under {}.", "This work is not under the {}."
+
+#: Sentences about licences that are no notice.
+OTHERS = (
+    "She lost her driving license on the way to the public library.", "The license fee is due at the end of the month.",
+    "A license is required to use this software in any form.", "You may not fish here without a valid license.", "Version 4 of this work was released in May.",
+    "The general public is free to use the source of the river.", "He has a copyright claim under the terms of the contract.", "This file is subject to change.",
+    "Permission to enter was granted to any person with a copy of the ticket.", "The work was released under the old name.", "All rights of way are marked on the map.",
+    "The software license expired, so the program could not be used.", "Attribution of the painting is uncertain.", "License", "Copyright",
+    "Which license should I choose for my library?", "The two licenses differ in their terms.", "The eclipse was open to the public.",
+)
+
+
+def notices() -> list[tuple[str, str]]:
+    """Labelled notices to learn from: each family's names in customary phrases, and denials of the same as unknown."""
+    rows = []
+    for family, (names, identifiers, texts) in FAMILIES.items():
+        rows += [(family, phrase.format(name)) for name in names for phrase in PHRASES]
+        rows += [(family, f"SPDX-License-Identifier: {i}") for i in identifiers] + [(family, text) for text in texts]
+        rows += [(UNKNOWN, denial.format(name)) for name in names[:2] for denial in DENIALS]
+    return rows + [(UNKNOWN, text) for text in OTHERS]
+
 
 #: Every notice has one of these, maybe with a line break inside; a paragraph without any is not looked at further.
 CUE = r"(?i)licen[cs]|copyright|rights\W+reserved|permission|public\W+domain|redistribut|free\W+software"
 #: Share of a known notice's n-grams that a paragraph must have to confirm its family.
-CONFIRMED_FROM = 0.6
+CONFIRMED_FROM = 0.65
 
 
 def ngrams(text: Column) -> Column:
@@ -72,8 +107,8 @@ class Model:
     """Weights of each n-gram for each family, and the probability from which on a family is named."""
 
     def __init__(self, spark: SparkSession):
-        rows = [(f, text) for f, texts in NOTICES.items() for text in texts]
-        self.families = list(NOTICES)
+        rows = notices()
+        self.families = [*FAMILIES, UNKNOWN]
         label = F.array_position(F.lit(self.families), F.col("family")) - 1
         known = spark.createDataFrame(rows, "family string, text string").coalesce(1)
         known = known.select("family", label.cast("double").alias("label"), ngrams(F.col("text")).alias("ngrams"))
@@ -82,7 +117,9 @@ class Model:
         matrix, start = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
         self.start = [float(x) for x in start]
         self.weights = {g: [float(x) for x in matrix[:, i]] for i, g in enumerate(counter.vocabulary)}
-        self.notices = [(r.family, r.ngrams) for r in known.collect() if r.family != UNKNOWN]
+        self.notices = {f: [] for f in FAMILIES}
+        for r in known.where(F.col("family") != UNKNOWN).collect():
+            self.notices[r.family].append(r.ngrams)
         # Calibration: no sentence of the unknown kind may reach the threshold for any family.
         scored = known.where(F.col("family") == UNKNOWN).select(self.probabilities(F.col("ngrams")).alias("p"))
         others = F.array_max(F.slice("p", 1, len(self.families) - 1))
@@ -100,8 +137,8 @@ class Model:
 
     def resemblance(self, grams: Column, family: Column) -> Column:
         """The largest share of a notice of ``family`` that the n-grams cover."""
-        shares = [F.when(family == f, F.size(F.array_intersect(grams, F.lit(known))) / len(known)).otherwise(0.0) for f, known in self.notices]
-        return F.greatest(*shares)
+        known = F.create_map(*(x for f, notices in self.notices.items() for x in (F.lit(f), F.array(*map(F.lit, notices)))))
+        return F.coalesce(F.array_max(F.transform(known[family], lambda n: F.size(F.array_intersect(grams, n)) / F.size(n))), F.lit(0.0))
 
 
 def judged(docs: DataFrame, model: Model) -> DataFrame:

@@ -25,6 +25,21 @@ def test_notices_are_named_and_other_sentences_are_not(spark, model):
     assert licenses.scan(spark.createDataFrame([], SCHEMA), model).count() == 0
 
 
+def test_near_relatives_and_denials_that_are_not_learned(spark, model):
+    cases = {
+        "This file is part of a library that you can redistribute and/or modify under the terms of the GNU Lesser General Public License": "LGPL",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published": "AGPL",
+        "These pictures are licensed under CC BY-ND 4.0, thank you.": "CC BY-ND", "The plugin is licensed under the Eclipse Public License 2.0 as well.": "EPL",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that": "ISC",
+        "// SPDX-License-Identifier: ISC": "ISC", "You can redistribute it and/or modify it under the terms of the GNU General Public License, version 2": "GPL",
+        "Our project is not licensed under the MIT License.": None, "The tool is not released under the Apache License, Version 2.0.": None,
+    }
+    assert not set(cases) & {text for _, text in licenses.notices()}
+    df = spark.createDataFrame([(i, text, None, 1) for i, text in enumerate(cases)], SCHEMA)
+    found = {r.doc_id: [x.family for x in r.licenses if x.family != licenses.UNKNOWN] for r in licenses.scan(df, model).collect()}
+    assert [found[i] for i in range(len(cases))] == [[f] if f else [] for f in cases.values()]
+
+
 WRAPPED = {
     "GPL": """# This program is free software: you can redistribute it and/or
 # modify it under the terms of the GNU General Public License as
