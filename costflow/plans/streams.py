@@ -57,9 +57,9 @@ def sales_import_stream(spark: SparkSession, root: str) -> DataFrame:
     """Outcome per upload file of the streaming sales import over all uploads."""
     folder = run_folder(spark, "sales-uploads")
     uploads = os.path.join(folder, "uploads")
-    sales_stream.write_uploads(tables.read(spark, root, "sales_upload_rows"), uploads)
     orders, items, bom, rules = tables.read_many(spark, root, "sales_orders", "inventory_items", "bom_items", "cost_config_items")
-    out = sales_stream.run_sales_import_stream(
-        spark, uploads, os.path.join(folder, "out"), os.path.join(folder, "ckpt"), orders, items, bom, rules, files_per_trigger=2
-    )
+    out, progress = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    for part in sales_stream.slices(tables.read(spark, root, "sales_upload_rows"), PARTS):
+        part.write.mode("append").parquet(uploads)
+        sales_stream.run_sales_import_stream(spark, uploads, out, progress, orders, items, bom, rules)
     return sales_stream.file_outcomes(spark, out)

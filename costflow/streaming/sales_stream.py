@@ -1,6 +1,7 @@
 """Streaming sales import: each arriving upload file is imported all or nothing.
 
-Upload rows arrive as Parquet files holding whole upload files (``batch_id``). Each
+Upload rows arrive as Parquet files. All rows of an upload file (``batch_id``) have to be
+there before the job runs on them; over how many Parquet files they lie doesn't matter. Each
 micro-batch is gated like the batch import, against the stored orders plus the orders
 that earlier micro-batches imported, which the job keeps as its own Parquet
 table. Outputs of micro-batch ``n`` go under ``batch=n`` folders and are overwritten
@@ -10,6 +11,7 @@ when a restarted query replays ``n``, so no file is applied twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +24,12 @@ UPLOAD_SCHEMA = (
 )
 
 
-def write_uploads(rows: DataFrame, folder: str, files: int = 8) -> str:
-    """Write upload rows as Parquet files of whole upload files, in order of their first seq."""
+def slices(rows: DataFrame, n: int) -> Iterator[DataFrame]:
+    """Upload rows in ``n`` parts of whole upload files, in order of their first seq, about equally many files each."""
     first = rows.groupBy("batch_id").agg(F.min("seq").alias("_first"))
-    ordered = rows.join(first, "batch_id")
-    cuts = sorted(set(first.approxQuantile("_first", [i / files for i in range(1, files)], 0.001)))
-    bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        part = ordered
-        if lo is not None:
-            part = part.where(F.col("_first") > lo)
-        if hi is not None:
-            part = part.where(F.col("_first") <= hi)
-        part.drop("_first").coalesce(1).sortWithinPartitions("seq").write.mode("append").parquet(folder)
-    return folder
+    cuts = sorted(set(first.approxQuantile("_first", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
+    for lo, hi in zip([float("-inf"), *cuts], [*cuts, float("inf")]):
+        yield rows.join(first.where((F.col("_first") > lo) & (F.col("_first") <= hi)).select("batch_id"), "batch_id")
 
 
 def _importer(spark: SparkSession, out_dir: str, orders: DataFrame, items: DataFrame, bom: DataFrame, rules: DataFrame):
@@ -61,9 +55,16 @@ def _importer(spark: SparkSession, out_dir: str, orders: DataFrame, items: DataF
 
 
 def run_sales_import_stream(spark: SparkSession, upload_dir: str, out_dir: str, checkpoint: str, orders: DataFrame,
-                            items: DataFrame, bom: DataFrame, rules: DataFrame, files_per_trigger: int = 1) -> str:
-    """Import everything in ``upload_dir`` and stop; restart with the same checkpoint resumes."""
-    stream = spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(upload_dir)
+                            items: DataFrame, bom: DataFrame, rules: DataFrame, files_per_trigger: int | None = None) -> str:
+    """Import everything that is new in ``upload_dir`` and stop; restart with the same checkpoint resumes.
+
+    By default a run is one micro-batch. With a limit of Parquet files there are several, and each of these files
+    has to hold whole upload files.
+    """
+    source = spark.readStream.schema(UPLOAD_SCHEMA)
+    if files_per_trigger:
+        source = source.option("maxFilesPerTrigger", files_per_trigger)
+    stream = source.parquet(upload_dir)
     q = (
         stream.writeStream.foreachBatch(_importer(spark, out_dir, orders, items, bom, rules))
         .option("checkpointLocation", checkpoint)

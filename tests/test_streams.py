@@ -9,7 +9,7 @@ from compare import compare, duck
 from costflow import versions
 from costflow.operators import stock
 from costflow.plans import imports, streams
-from costflow.streaming import stock_stream
+from costflow.streaming import sales_stream, stock_stream
 
 
 def arrival(m):
@@ -89,3 +89,14 @@ def test_ledger_has_each_movement_once(spark, small, monkeypatch):
 
 def test_streamed_uploads_end_as_imported_at_once(spark, small):
     compare(streams.sales_import_stream(spark, small[0]), duck(small[0]), imports.SALES_IMPORT_SQL)
+
+
+def test_uploads_arrive_as_whole_files_from_many_tasks(spark):
+    # Made up: 40 upload files of 50 rows each.
+    rows = spark.range(2000).selectExpr("concat('f', id div 50) AS batch_id", "id AS seq")
+    parts = list(sales_stream.slices(rows, 4))
+    assert all(part.rdd.getNumPartitions() > 1 for part in parts)
+    parts = [part.collect() for part in parts]
+    files = [{r.batch_id for r in part} for part in parts]
+    assert sum(map(len, parts)) == 2000 and sum(map(len, files)) == len(set().union(*files)) == 40
+    assert all(max(r.seq for r in a) < min(r.seq for r in b) for a, b in zip(parts, parts[1:]))
