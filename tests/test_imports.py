@@ -1,12 +1,14 @@
 """The tables that imports write, read back and compared with the stored ones."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import duck
 from costflow import tables, versions
+from costflow.functions.text import clean_cell
 from costflow.operators import ingest
 from costflow.operators.costing import order_costs
 from costflow.plans import imports
@@ -83,6 +85,27 @@ def test_only_valid_rows_of_accepted_files_block_later_ones(spark):
     assert {r.batch_id: r.reason for r in outcome.collect()} == {"a": None, "b": None, "c": "already_stored", "d": "already_stored", "e": "already_stored"}
 
 
+def test_cells_are_trimmed_of_unicode_white_space(spark):
+    # Made-up cells
+    cells = ["", " \t", "\u3000a b\n", "a", "\u00a0 a\n b\u2003\r\n", "\n", "é\u0085", None, "a\u200b "]
+    got = spark.createDataFrame(list(enumerate(cells)), "i int, c string").select("i", clean_cell("c").alias("t")).orderBy("i").collect()
+    assert [r.t for r in got] == [None, None, "a b", "a", "a\n b", None, "é", None, "a\u200b"]
+
+
+def test_row_parsers_are_short_enough_to_be_compiled(spark, root, capsys):
+    """The JVM interprets methods of more than 8000 bytes, which takes several times as long."""
+    sales, purchases, lines, items = tables.read_many(spark, root, "sales_upload_rows", "purchase_upload_rows", "bom_upload_rows", "inventory_items")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # only then the plan shows its generated code
+    try:
+        for parsed in (ingest.parse_sales_rows(sales, items), ingest.parse_purchase_rows(purchases), ingest.parse_bom_rows(lines)):
+            parsed.explain("codegen")
+            sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_side_effects_as_imported_file_by_file(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     con = duck(root)
