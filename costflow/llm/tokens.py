@@ -11,11 +11,14 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import islice
 
 import numpy as np
 
 #: A run of plain white space and the characters up to the next such run.
 PIECE = re.compile(r"[ \n\t]*[^ \n\t]+|[ \n\t]+\Z")
+#: Where a text has none of these, each piece but the first begins with a single space or line break.
+RUNS = ("  ", " \n", "\n ", "\n\n", "\t")
 #: White space outside that class; a text with any of it is encoded in one call.
 RARE_SPACE = re.compile(r"[^\S \n\t]")
 RARE_ASCII_SPACE = "\r\x0b\x0c\x1c\x1d\x1e\x1f"
@@ -51,7 +54,10 @@ class TextEncoder:
     def _pieces(self, text: str) -> list[str]:
         if self.plain:
             return text.lower().split()
-        return PIECE.findall(text)
+        if text[0] in " \n" or any(map(text.__contains__, RUNS)):
+            return PIECE.findall(text)
+        # Splitting takes a fraction of the time. The mark is rare white space, which no text has that comes here.
+        return text.replace(" ", "\x1f ").replace("\n", "\x1f\n").split("\x1f")
 
     def _learn(self, pieces: set[str]) -> None:
         """Add pieces to the cache. A comma or full stop behind a letter is a word of its own."""
@@ -88,7 +94,8 @@ class TextEncoder:
             self._learn(new)
         out = b"".join(map(cache.__getitem__, pieces))
         if len(cache) > self.kept:
-            cache.clear()
+            # Common words are met early, so the first ones stay.
+            self.cache = cache = dict(islice(cache.items(), self.kept * 4 // 5))
         for p in [p for p in new if len(p) > LONGEST_KEPT]:
             cache.pop(p, None)
         return out

@@ -7,7 +7,7 @@ from llm.rows import SCHEMA, odd_documents, prose
 from pyspark.sql import functions as F
 
 from costflow.llm import packing, tables, token_files
-from costflow.llm.tokens import encoder, tokenizer_file
+from costflow.llm.tokens import TextEncoder, encoder, tokenizer_file
 
 
 def plain_ids(name: str, text: str | None, end: int) -> np.ndarray:
@@ -22,6 +22,18 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
         assert enc.encode(text) == plain_ids(name, text, 0)[:-1].tobytes()
 
 
+def test_common_words_stay_when_the_cache_is_full():
+    enc = TextEncoder(tokenizer_file("byte_bpe_50k.json"), kept=50)
+    asked = []
+    learn = enc._learn
+    enc._learn = lambda pieces: (asked.extend(pieces), learn(pieces))
+    for i in range(40):
+        text = f"the old and\nthe new {prose(i, 9)} x{i}"
+        assert enc.encode(text) == plain_ids("byte_bpe_50k.json", text, 0)[:-1].tobytes()
+        assert len(enc.cache) <= 50
+    assert asked.count(" old") == asked.count("\nthe") == 1
+
+
 def test_token_files_round_trip(spark):
     docs = odd_documents()
     path = tables.new_folder(spark, "test-token-files")
