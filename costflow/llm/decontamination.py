@@ -8,12 +8,13 @@ backwards, located, and merged to spans. Documents are never shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from costflow.llm import tables
 from costflow.llm.suffixes import FMIndex
@@ -67,7 +68,7 @@ class Windows:
             yield n, which, places[at]
 
 
-def mark(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
+def mark(docs: DataFrame, items: DataFrame, size: int = 10, finish: Callable | None = None, schema: StructType | None = None) -> DataFrame:
     """``docs`` (with a column text) and three columns: n_words, hits and items.
 
     ``items`` has item_id and text. A window is ``size`` consecutive words of an item, or all words of
@@ -75,6 +76,9 @@ def mark(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     inside any occurrence, as structs of the first word and the one behind the last; ``items`` are the
     ids with an occurrence, as sorted distinct strings. Null texts have no words. Repeated items count
     once; a null item_id counts as the text "null".
+
+    ``finish`` turns marked batches into those of ``schema``. It runs in the Python process that marks them,
+    as a second operator would need a second process for each task, and Spark keeps those for later steps.
     """
     passes = max(1, -(-items.count() // ITEMS_A_PASS))
     ids = F.coalesce(F.col("item_id").cast("string"), F.lit("null"))
@@ -86,7 +90,10 @@ def mark(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     for k in range(passes):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).select(ids.alias("i"), "text")
         windows = Windows(sorted((r.i, r.text) for r in some.collect() if r.text), size)
-        found = found.mapInArrow(_marker(windows), found.schema)
+        marker = _marker(windows)
+        if finish and k == passes - 1:
+            return found.mapInArrow(lambda batches: finish(marker(batches)), schema)
+        found = found.mapInArrow(marker, found.schema)
         if passes > 1:
             found = tables.stored(found, "marked")  # frees the windows of this pass
     return found
@@ -161,7 +168,7 @@ def remove(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
                 [pa.array(new[f.name], f.type) if f.name in new else batch.column(f.name) for f in fields], names=names
             )
 
-    return mark(own, items, size).mapInArrow(run, docs.schema)
+    return mark(own, items, size, run, docs.schema)
 
 
 def corpus_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -59,3 +59,15 @@ def test_passages_are_cut_out(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.remove(docs, nothing).collect() == docs.collect()
     assert decontamination.mark(docs.limit(0), items).count() == 0
+
+
+def test_marking_and_cutting_share_a_python_process(spark, monkeypatch, capsys):
+    passages = [prose(i, 20) for i in range(6)]
+    docs = spark.createDataFrame([(i, f"{prose(50 + i, 20)} {p}") for i, p in enumerate(passages)], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    for most in (20_000, 2):
+        monkeypatch.setattr(decontamination, "ITEMS_A_PASS", most)
+        cut = decontamination.remove(docs, items)
+        cut.explain()
+        assert capsys.readouterr().out.count("MapInArrow") == 1
+        assert {r.doc_id: r.text.strip() for r in cut.collect()} == {i: prose(50 + i, 20) for i in range(6)}
