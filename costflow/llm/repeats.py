@@ -7,12 +7,14 @@ both times. Such strings are the anchors: about one in 75 bytes. Only anchors th
 * Where the surroundings differ, as at the ends of a copied passage, one text for each different
   surrounding goes to a block with the others of its anchor. The block's suffix array gives the
   longest previous factor of each place, and so exactly the windows with an earlier copy.
-* An anchor with very many different surroundings would make one block too large. Its windows are
-  hashed and counted one by one instead, which spreads them over all tasks.
+* An anchor with very many different surroundings would make one block too large. They are divided by
+  where a window starts before the anchor. The windows of a part share a core, which is longer than the
+  anchor and takes its place. Parts whose core occurs once have no copies and go no further.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -36,15 +38,16 @@ def _sliding(pick: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchors of contiguous texts: their text, where their surroundings begin and end in it, and two hashes.
+    """Anchors of contiguous texts: their text, where their surroundings begin and end in it, and more.
 
-    The surroundings are all windows of ``length`` bytes whose smallest hash is the anchor's. The hashes
-    are those of the anchor and of its surroundings.
+    The surroundings are all windows of ``length`` bytes whose smallest hash is the anchor's; of equal ones
+    in a window the first counts, so each window has one anchor. Then the anchor's place, and the hashes of
+    the anchor and of its surroundings.
     """
     gram = length // 4
     around, n = length - gram, len(data)
     if n < length:
-        return tuple(np.zeros(0, "int64") for _ in range(5))
+        return tuple(np.zeros(0, "int64") for _ in range(6))
     sums, down = hashes.running(data), hashes.powers(n + 1)[1]
     keys = hashes.mix((sums[gram:] - sums[:-gram]) * down[: n - gram + 1]) | np.uint64(1)
     least = _sliding(np.minimum, keys, around + 1)
@@ -58,10 +61,37 @@ def anchors(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray
     full = least[edges[:-1]] > 0
     new = np.append(True, (np.diff(row) > 0) | (keys[at[1:]] != keys[at[:-1]]))[: len(at)]
     run = np.cumsum(new) - 1
-    first = np.maximum(edges[:-1][full][run], at - around)
+    before = np.where(new, -1, np.append(-1, at[:-1])[: len(at)])  # the same string, where windows may have it too
+    first = np.maximum(np.maximum(edges[:-1][full][run], at - around), before + 1)
     behind = np.minimum(edges[1:][full][run] - 1, at) + length
-    context = hashes.mix((sums[behind] - sums[first]) * down[first]) ^ hashes.mix(((at - first) << 20 | behind - first).astype("uint64"))
-    return row, first - rows[row], behind - rows[row], keys[at].view("int64"), context.view("int64")
+    own = behind - first >= length
+    row, at, first, behind = row[own], at[own], first[own], behind[own]
+    context = _surrounding_hash(sums, down, at, first, behind)
+    return row, first - rows[row], behind - rows[row], at - rows[row], keys[at].view("int64"), context.view("int64")
+
+
+def _surrounding_hash(sums: np.ndarray, down: np.ndarray, at: np.ndarray, first: np.ndarray, behind: np.ndarray) -> np.ndarray:
+    return hashes.mix((sums[behind] - sums[first]) * down[first]) ^ hashes.mix(((at - first) << 20 | behind - first).astype("uint64"))
+
+
+def parts(data: np.ndarray, at: np.ndarray, first: np.ndarray, behind: np.ndarray, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """Surroundings in ``data``, divided into the windows that start 0 to ``width`` - 1 bytes before the anchor, and so on.
+
+    For each part: the number of its surroundings, where it begins and ends, and the hashes of its core and
+    of the whole part. The core is what all possible windows of the part have in common.
+    """
+    sums, down = hashes.running(data), hashes.powers(len(data) + 1)[1]
+    low, high = at - (behind - length), at - first
+    many = high // width - low // width + 1
+    which = np.repeat(np.arange(len(at)), many)
+    number = np.arange(len(which)) - (many.cumsum() - many)[which] + (low // width)[which]
+    at, near, far = at[which], number * width, number * width + width - 1
+    core = hashes.mix((sums[at - far + length] - sums[at - near]) * down[at - near]) ^ hashes.mix(number.astype("uint64"))
+    first, behind = at - np.minimum(high[which], far), at - np.maximum(low[which], near) + length
+    return which, first, behind, core.view("int64"), _surrounding_hash(sums, down, at, first, behind).view("int64")
+
+
+ANCHOR_ROWS = "gram long, context long, key long, first long, behind long, at long"
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
@@ -70,11 +100,31 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
             data, rows = hashes.text_bytes(batch.column("text"))
             keys = batch.column("key").to_numpy()
             for a, b in hashes.slices(rows):
-                row, first, behind, gram, context = anchors(data[rows[a] : rows[b]], rows[a : b + 1] - rows[a], length)
-                columns = {"gram": gram, "context": context, "key": keys[a + row], "first": first, "behind": behind}
+                row, first, behind, at, gram, context = anchors(data[rows[a] : rows[b]], rows[a : b + 1] - rows[a], length)
+                columns = {"gram": gram, "context": context, "key": keys[a + row], "first": first, "behind": behind, "at": at}
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
 
-    return docs.mapInArrow(run, "gram long, context long, key long, first long, behind long")
+    return docs.mapInArrow(run, ANCHOR_ROWS)
+
+
+def _part_rows(docs: DataFrame, length: int, width: int) -> DataFrame:
+    """The surroundings in the column ``many``, divided; a part's core stands for its anchor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, rows = hashes.text_bytes(batch.column("text"))
+            keys = batch.column("key").to_numpy()
+            for a, b in hashes.slices(rows):
+                many = batch.column("many").slice(a, b - a)
+                row = np.repeat(np.arange(a, b), many.value_lengths().to_numpy())
+                start = rows[row] - rows[a]
+                at, first, behind = (many.flatten().field(c).to_numpy() + start for c in ("at", "first", "behind"))
+                which, first, behind, core, context = parts(data[rows[a] : rows[b]], at, first, behind, length, width)
+                start = start[which]
+                columns = {"gram": core, "context": context, "key": keys[row[which]], "first": first - start, "behind": behind - start, "at": at[which] - start}
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
+
+    return docs.mapInArrow(run, ANCHOR_ROWS)
 
 
 def _surroundings(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
@@ -111,25 +161,41 @@ def block_copies(texts: list[tuple[int, int, bytes]], length: int, later_only: b
 
 def repeated_spans(docs: DataFrame, length: int, later_only: bool) -> DataFrame:
     """(key, spans) of the documents (key, text) with repeated bytes; spans may overlap and are in no order."""
-    found = _anchor_rows(docs, length)
+    found, width, spans = _anchor_rows(docs, length), length - length // 4 + 1, []
+    while True:
+        some, docs = _settled(docs, found, length, later_only)
+        spans += some
+        if docs.isEmpty():
+            break
+        # In parts of one window all surroundings of a core are equal, so the last round leaves nothing.
+        width = -(-width // 4)
+        found = _part_rows(docs, length, width)
+    return functools.reduce(DataFrame.union, spans).groupBy("key").agg(F.collect_set(F.struct("first", "behind")).alias("spans"))
+
+
+def _settled(docs: DataFrame, found: DataFrame, length: int, later_only: bool) -> tuple[list[DataFrame], DataFrame]:
+    """Repeated (key, first, behind) among the surroundings ``found``, and the documents (key, text, many) with
+    those surroundings whose anchor has too many different ones.
+    """
     again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("x"), F.max("context").alias("y"))
-    again = again.where("n > 1").select("gram", F.expr("x <> y").alias("mixed"))
+    # Written first, so that Spark can split the join where one anchor has very many rows.
+    again = tables.stored(again.where("n > 1").select("gram", F.expr("x <> y").alias("mixed")), "repeated")
     found = tables.stored(found.join(again, "gram"), "anchors")
 
-    contexts = found.groupBy("gram", "context", "mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "behind")).alias("earliest"))
+    place = "struct(key, first, behind, at)"
+    contexts = found.groupBy("gram", "context", "mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.expr(place)).alias("earliest"))
     contexts = tables.stored(contexts, "contexts")
     copies = found.join(contexts.where("n > 1").select("gram", "context", "earliest"), ["gram", "context"])
     if later_only:
-        copies = copies.where("struct(key, first, behind) <> earliest")
-    spans = copies.select("key", "first", "behind")
+        copies = copies.where(f"{place} <> earliest")
 
     mixed = contexts.where("mixed").select("gram", "earliest.*")
     large = mixed.groupBy("gram").count().where(F.col("count") > BLOCK_TEXTS).select("gram", F.lit(True).alias("large"))
     wanted = mixed.join(large, "gram", "left").groupBy("key").agg(
         F.collect_list(F.when(F.col("large").isNull(), F.struct("gram", "first", "behind"))).alias("wanted"),
-        F.collect_list(F.when(F.col("large"), F.struct("gram", "first", "behind"))).alias("many"),
+        F.collect_list(F.when(F.col("large"), F.struct("first", "behind", "at"))).alias("many"),
     )
-    wanted = tables.stored(docs.join(tables.stored(wanted, "wanted"), "key"), "surroundings")
+    wanted = tables.stored(docs.select("key", "text").join(tables.stored(wanted, "wanted"), "key"), "surroundings")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,22 +224,7 @@ def repeated_spans(docs: DataFrame, length: int, later_only: bool) -> DataFrame:
     in_blocks = wanted.select("key", "text", "wanted").where("size(wanted) > 0").mapInArrow(texts, "gram long, key long, start long, data binary")
     in_blocks = in_blocks.repartition("gram").sortWithinPartitions("gram").mapInArrow(blocks, "key long, first long, behind long")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, key, start, data in _surroundings(batch):
-                sums = hashes.running(np.frombuffer(data, "uint8"))
-                n = len(data) - length + 1
-                window = hashes.mix((sums[length:] - sums[:-length]) * hashes.powers(len(data))[1][:n]).view("int64")
-                yield pa.RecordBatch.from_arrays([pa.array(window), pa.array(np.full(n, key)), pa.array(start + np.arange(n))], names=["window", "key", "first"])
-
-    single = wanted.select("key", "text", F.col("many").alias("wanted")).where("size(wanted) > 0").mapInArrow(windows, "window long, key long, first long")
-    single = tables.stored(single.distinct(), "windows")
-    met = single.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first")).alias("earliest")).where("n > 1")
-    single = single.join(met, "window")
-    if later_only:
-        single = single.where("struct(key, first) <> earliest")
-    spans = spans.union(in_blocks).union(single.select("key", "first", F.col("first") + length))
-    return spans.groupBy("key").agg(F.collect_set(F.struct("first", "behind")).alias("spans"))
+    return [copies.select("key", "first", "behind"), in_blocks], wanted.select("key", "text", "many").where("size(many) > 0")
 
 
 def merged(spans: list | None, size: int) -> list[tuple[int, int]]:

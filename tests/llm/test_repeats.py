@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm.rows import SCHEMA, odd_documents, prose
 
-from costflow.llm import repeats, suffixes
+from costflow.llm import hashes, repeats, suffixes
 
 
 def test_earlier_copies_in_suffix_order():
@@ -53,6 +54,20 @@ def test_spans_as_found_byte_by_byte(spark, monkeypatch, texts_a_block, later_on
         assert {i for a, b in runs for i in range(a, b)} == want
 
 
+def test_each_window_has_one_anchor_and_one_part():
+    texts = [prose(1, 80), "ab" * 400, "=" * 700, "", "short", prose(2, 9) + " -" * 300]
+    data, rows = hashes.text_bytes(pa.array(texts))
+    row, first, behind, at, *_ = repeats.anchors(data, rows, 200)
+    want = sorted((k, i) for k, t in enumerate(texts) for i in range(len(t) - 199))
+    assert sorted((k, i) for k, a, b in zip(row, first, behind) for i in range(a, b - 199)) == want
+    start = rows[row]
+    for width in (38, 10, 3, 1):
+        which, a, b, core, whole = repeats.parts(data, at + start, first + start, behind + start, 200, width)
+        places = [(row[w], i - start[w]) for w, x, y in zip(which, a, b) for i in range(x, y - 199)]
+        assert sorted(places) == want and (b - a).max() < 200 + width
+    assert len(set(zip(core, whole))) == len(set(core))
+
+
 def test_later_copies_go_and_other_columns_stay(spark):
     passage = prose(1, 60)
     docs = [(1, f"first {passage}", "a", 5), (2, f"ü {passage} rest", None, 5), (3, None, "c", 5), (3, "again", "c", 5), (3, passage, "d", 5)]
