@@ -36,8 +36,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
     own = tables.with_own_names(docs)
     keyed = similar.with_keys(own)
     groups = similar.keyed_groups(keyed.select(F.col("key").alias("doc_id"), "text"))
-    first = tables.stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")), "first-of-group")
-    return keyed.join(first, "key", "left_semi").select(own.columns).toDF(*docs.columns)
+    # Fewer documents go than stay, so this list is more often small enough to be sent to all tasks.
+    copies = tables.stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key")), "later-copies")
+    return keyed.join(copies, "key", "left_anti").select(own.columns).toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Two sets that are alike enough share a member among the first few of each, in whatever order all
 members are put. So documents meet at the members of their prefixes in a first order, where
-members that many documents have come last. Pairs must share prefix members in two further
+members that many documents have come last. Pairs whose marks show that too much is only in one
+of the sets are left out before any text moves. The others must share prefix members in two further
 orders as well before their whole sets are compared.
 
 Equal sets count as one document. A member that many similar documents share would give all their
 pairs, so the search has two rounds:
 
 1. At each shared member, all documents are compared with the first of them. The links found form groups.
-2. Pairs that share a member but are in different groups are compared too.
+2. Pairs that share a member but are in different groups are compared too, where more than two documents have it.
 
 In both, a pair counts only where the member stands early enough in both sets for their sizes.
 
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costflow.llm import hashes, tables
@@ -79,8 +80,29 @@ def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
+def marks(members: np.ndarray) -> np.ndarray:
+    """For each of at least as many places as there are members, a bit: whether an odd number of them fall there.
+
+    The number of places is a power of two.
+    """
+    places = max(64, 1 << (len(members) - 1).bit_length())
+    at = (members & np.uint64(places - 1)).astype("int64")
+    return np.packbits(np.bincount(at, minlength=places) % 2 == 1)
+
+
+def differing_marks(x: np.ndarray, y: np.ndarray) -> int:
+    """How many bits of two sets' marks differ: no more than there are members in only one of the sets.
+
+    A member of both changes both alike. The longer marks are folded to what they are for fewer places.
+    """
+    if len(x) < len(y):
+        x, y = y, x
+    x = np.bitwise_xor.reduce(x.reshape(-1, len(y)), axis=0)
+    return int(np.unpackbits(x ^ y).sum())
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, the number of n-grams and a hash of their set; a batch's first row also has its common members."""
+    """doc_id, the number of n-grams, a hash of their set and its marks; a batch's first row also has its common members."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few(batches):
@@ -93,11 +115,12 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                 "doc_id": batch.column("doc_id"),
                 "n": pa.array([len(s) for s in sets], pa.int64()),
                 "sum": pa.array(np.array([s.sum(dtype="uint64") for s in sets], "uint64").view("int64")),
+                "marks": pa.array([marks(s).tobytes() for s in sets], pa.binary()),
                 "common": pa.ListArray.from_arrays(ends, common),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return docs.mapInArrow(run, "doc_id long, n long, sum long, common array<struct<member:long,n:long>>")
+    return docs.mapInArrow(run, "doc_id long, n long, sum long, marks binary, common array<struct<member:long,n:long>>")
 
 
 def _short(members: np.ndarray) -> np.ndarray:
@@ -132,9 +155,19 @@ def _prefix_rows(docs: DataFrame, size: int, percent: int, common: np.ndarray, c
     return docs.mapInArrow(run, "member long, doc_id long, n int, at int")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are alike."""
-    pairs = tables.stored(pairs.select("a", "b"), "pairs")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few(batches):
+            n, m, x, y = (batch.column(c).to_pylist() for c in ("a_n", "b_n", "a_marks", "b_marks"))
+            differ = np.array([differing_marks(np.frombuffer(s, "uint8"), np.frombuffer(t, "uint8")) for s, t in zip(x, y)])
+            # Alike sets have at most this share of their members in only one of them.
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * differ <= (100 - percent) * np.add(n, m)))
+
+    for c in "ab":
+        pairs = pairs.join(profiles.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), F.col("marks").alias(f"{c}_marks")), c)
+    pairs = tables.stored(pairs.select("a", "b", "a_n", "b_n", "a_marks", "b_marks").mapInArrow(near, "a long, b long"), "pairs")
     wanted = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     texts = tables.stored(docs.join(wanted, "doc_id"), "texts")
 
@@ -190,10 +223,11 @@ def keyed_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame
 
     equal = profiles.where("n > 0").groupBy("n", "sum").agg(F.min("doc_id").alias("set_id"))
     sets = tables.stored(profiles.select("doc_id", "n", "sum").join(equal, ["n", "sum"], "left").select("doc_id", "n", "set_id"), "sets")
-    # (member, first document there, document) wherever at least two documents meet
-    shared = rows.groupBy("member").agg(F.min(F.struct("doc_id", "n", "at")).alias("first"), F.count(F.lit(1)).alias("k"))
-    meets = tables.stored(rows.join(shared.where("k > 1").drop("k"), "member"), "meets")
-    name = sets.where("set_id IS NOT NULL").select("doc_id", "set_id").distinct()
+    # (member, document, first of the k documents there) wherever at least two meet
+    there = Window.partitionBy("member")
+    shared = rows.withColumns({"first": F.min(F.struct("doc_id", "n", "at")).over(there), "k": F.count(F.lit(1)).over(there)})
+    meets = tables.stored(shared.where("k > 1"), "meets")
+    name = sets.where("set_id IS NOT NULL").select("doc_id", "set_id")
 
     def early(x: str, y: str) -> str:
         """Whether a member stands early enough in both sets.
@@ -206,11 +240,11 @@ def keyed_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame
 
     stars = meets.alias("x").where("first.doc_id <> x.doc_id").where(early("x", "first")).select("doc_id", F.col("first.doc_id").alias("other")).distinct()
     stars = stars.join(name.toDF("doc_id", "a"), "doc_id").join(name.toDF("other", "b"), "other").where("a <> b")
-    links = _verified(docs, stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), size, percent)
+    links = _verified(docs, profiles, stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), size, percent)
 
-    groups = components(links)
-    placed = meets.select("member", "doc_id", "n", "at").join(name, "doc_id").join(groups, F.col("set_id") == F.col("id"), "left")
-    placed = placed.select("member", "n", "at", "set_id", F.coalesce("component", "set_id").alias("g")).distinct()
+    grouped = name.join(components(links), F.col("set_id") == F.col("id"), "left").select("doc_id", "set_id", F.coalesce("component", "set_id").alias("g"))
+    # Where only two documents meet, the first round has compared them.
+    placed = meets.where("k > 2").select("member", "doc_id", "n", "at").join(tables.stored(grouped, "grouped"), "doc_id").drop("doc_id").distinct()
     mixed = (
         placed.groupBy("member", "g").agg(F.count(F.lit(1)).alias("k")).groupBy("member")
         .agg(F.max_by("g", F.struct("k", "g")).alias("largest"), F.count(F.lit(1)).alias("k")).where("k > 1").drop("k")
@@ -220,7 +254,7 @@ def keyed_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame
     x, y = placed.where("g <> largest").alias("x"), placed.alias("y")
     across = x.join(y, F.expr(f"x.member = y.member AND x.g <> y.g AND (y.g = y.largest OR x.set_id < y.set_id) AND {early('x', 'y')}"))
     across = across.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-    groups = components(links.union(_verified(docs, across, size, percent)))
+    groups = components(links.union(_verified(docs, profiles, across, size, percent)))
     return sets.join(groups, F.col("set_id") == F.col("id"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set_id", "doc_id").alias("component_id"), "set_id"
     )

@@ -2,13 +2,14 @@ import os
 import random
 import sys
 
+import numpy as np
 import pytest
 from llm.rows import SCHEMA, odd_documents, prose
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 import corpus_pipeline
-from costflow.llm import similar
+from costflow.llm import similar, tables
 from costflow.llm.components import components
 
 
@@ -61,6 +62,36 @@ def test_rows_count_by_themselves_where_ids_are_null_or_repeated(spark):
     assert len(kept) == 6 and {r.text for r in kept} == {x, y, z, prose(4, 80), None, prose(5, 80)}
 
 
+def test_members_are_shuffled_once_and_only_texts_that_may_be_alike_are_compared(spark, monkeypatch, capsys):
+    write, compared, plans = tables.stored, set(), {}
+
+    def stored(df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        out = write(df, name)
+        if name == "texts":
+            compared.update(r.doc_id for r in out.collect())
+        return out
+
+    monkeypatch.setattr(tables, "stored", stored)
+    docs = [(i, f"{prose(i, 70)} {prose(900 + i // 2, 30)}") for i in range(20)] + [(50, prose(50, 99)), (51, prose(50, 98))]
+    rows = similar.similar_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: 50 if i == 51 else i for i, _ in docs}
+    assert compared == {50, 51}
+    assert plans["meets"].count("Exchange hashpartitioning(member") == 1
+
+
+def test_marks_differ_in_no_more_bits_than_the_sets_in_members():
+    rnd = np.random.default_rng(3)
+    for n in (0, 1, 5, 63, 64, 65, 300, 3000):
+        for more in (0, 1, 9, n // 3):
+            x = rnd.integers(0, 2**64, n, dtype="uint64")
+            y = np.append(x[more:], rnd.integers(0, 2**64, 2 * more, dtype="uint64"))
+            found = similar.differing_marks(similar.marks(x), similar.marks(y))
+            assert found == similar.differing_marks(similar.marks(y), similar.marks(x))
+            assert found <= len(np.setxor1d(x, y)) and (more == 0) == (found == 0)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similar.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
